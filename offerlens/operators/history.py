@@ -26,12 +26,27 @@ from offerlens.schemas import PROCESSED_COLUMNS
 
 DEFAULT_BLOCK_ROWS = 1_000_000
 
+# Order of an account's rows at one instant: by every content column of the interim
+# table, so rows tied in all of them are identical apart from ``index`` and any order
+# among them gives the same table.
+INSTANT_ORDER = (
+    "amount",
+    "real_amount",
+    "target_converted",
+    "max_discount",
+    "completed_offer_types",
+    "age",
+    "credit_card_limit",
+    "gender",
+    "registered_on",
+)
+
 
 def prior_history(
     df: DataFrame,
     key: str = "account_id",
     order: str = "time_since_test_start",
-    tiebreak: Sequence[str] = ("amount",),
+    tiebreak: Sequence[str] = INSTANT_ORDER,
     amount_col: str = "real_amount",
     label_col: str = "target_converted",
     max_block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -47,7 +62,7 @@ def prior_history(
         .select(key, order, F.greatest(F.lit(1), F.ceil(F.col("_inst_rows") / F.lit(max_block_rows))).alias("_nsub"))
     )
     rows = df.join(inst, [key, order], "inner")
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in tiebreak])
     rows = rows.withColumn("_sub", F.pmod(row_hash, F.col("_nsub")).cast("long")).drop("_nsub")
 
     blocks = rows.groupBy(key, order, "_sub").agg(
@@ -107,7 +122,7 @@ def ratio_features(
     )
 
 
-def build_features(df: DataFrame, tiebreak: Sequence[str] = ("amount",), max_block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def build_features(df: DataFrame, tiebreak: Sequence[str] = INSTANT_ORDER, max_block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Interim rows to processed rows: the seven history and ratio features, in table order."""
     hist = prior_history(df, tiebreak=tiebreak, max_block_rows=max_block_rows)
     return ratio_features(hist).select(*PROCESSED_COLUMNS)
@@ -119,9 +134,9 @@ class BuildFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     tiebreak = Param(Params._dummy(), "tiebreak", "columns ordering rows at one instant", TypeConverters.toListString)
     maxBlockRows = Param(Params._dummy(), "maxBlockRows", "largest block of one instant", TypeConverters.toInt)
 
-    def __init__(self, tiebreak: Sequence[str] = ("amount",), maxBlockRows: int = DEFAULT_BLOCK_ROWS):
+    def __init__(self, tiebreak: Sequence[str] = INSTANT_ORDER, maxBlockRows: int = DEFAULT_BLOCK_ROWS):
         super().__init__()
-        self._setDefault(tiebreak=["amount"], maxBlockRows=DEFAULT_BLOCK_ROWS)
+        self._setDefault(tiebreak=list(INSTANT_ORDER), maxBlockRows=DEFAULT_BLOCK_ROWS)
         self._set(tiebreak=list(tiebreak), maxBlockRows=maxBlockRows)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -125,7 +125,8 @@ def attributed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over views named like the raw tables. Tests compare
-# the jobs above with these statements on the same tables.
+# the jobs above with these statements on the same tables. The interim and processed
+# statements number rows arbitrarily, so ``index`` is left out of their comparison.
 
 DEDUP_EVENT_LOG_SQL = "SELECT DISTINCT * FROM account_events"
 
@@ -212,7 +213,10 @@ WITH h AS (
          coalesce(sum(real_amount) OVER w, 0.0) AS amount_cumulative,
          coalesce(sum(target_converted) OVER w, 0) AS n_conversions_so_far
   FROM ({INTERIM_TABLE_SQL})
-  WINDOW w AS (PARTITION BY account_id ORDER BY time_since_test_start, amount NULLS FIRST
+  WINDOW w AS (PARTITION BY account_id
+               ORDER BY time_since_test_start, amount NULLS FIRST, real_amount NULLS FIRST,
+                        target_converted, max_discount NULLS FIRST, completed_offer_types NULLS FIRST,
+                        age, credit_card_limit NULLS FIRST, gender NULLS FIRST, registered_on NULLS FIRST
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT account_id, time_since_test_start, amount, max_discount, completed_offer_types, real_amount,
