@@ -83,3 +83,55 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> str:
+    """Move a fully written folder ``staged`` to ``final`` in one rename.
+
+    Readers see either nothing or the whole artifact. When another run published
+    ``final`` first, that copy is kept and the staged folder (made by this run) is
+    removed.
+    """
+    fs, src = _fs(spark, staged)
+    _, dst = _fs(spark, final)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return final
+    fs.delete(src, True)
+    return final
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a small text file (a column list, parameters as JSON) on any Hadoop file system."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return path
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by :func:`write_text`."""
+    jvm = spark.sparkContext._jvm
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
