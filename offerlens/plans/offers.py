@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import merged_offer_id
-from offerlens.operators import cleaning
+from offerlens.operators import attribution, cleaning
 from offerlens.plans.pipeline import ATTRIBUTED_PURCHASES_SQL, OFFER_RECEIPTS_SQL, Sources, attributed_purchases
 from offerlens.schemas import CHANNELS, TAG_COMPLETED, TAG_RECEIVED, TAG_VIEWED
 from offerlens.session import broadcast_if_small
@@ -131,3 +131,51 @@ def approx_distinct_accounts_by_tag(spark: SparkSession, tables_dir: str, rsd: f
         F.count(F.lit(1)).alias("n_events"),
         F.approx_count_distinct("account_id", rsd).alias("approx_accounts"),
     )
+
+
+def offer_completion_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per completed offer id: completions, how many followed a receipt of that offer by
+    the same account, how many were viewed between that receipt and the completion,
+    and the viewed share. A completion never viewed after receipt earned its reward
+    without the offer being seen, so it says nothing about the offer's effect."""
+    s = Sources(spark, tables_dir)
+    per = attribution.completion_influence(cleaning.dedup_rows(s.events))
+    agg = per.groupBy("offer_id").agg(
+        F.sum("n_rows").cast("long").alias("n_completed"),
+        F.sum(F.when(F.col("last_receipt").isNotNull(), F.col("n_rows")).otherwise(F.lit(0))).cast("long").alias(
+            "n_received_before"
+        ),
+        F.sum(F.when(F.col("viewed_first"), F.col("n_rows")).otherwise(F.lit(0))).cast("long").alias("n_viewed_before"),
+    )
+    cat = broadcast_if_small(cleaning.dedup_rows(s.offers).select(F.col("id").alias("_cid"), "offer_type"))
+    out = agg.join(cat, agg["offer_id"] == cat["_cid"], "left")
+    return out.select(
+        "offer_id",
+        "offer_type",
+        "n_completed",
+        "n_received_before",
+        "n_viewed_before",
+        (F.col("n_viewed_before") / F.col("n_completed")).alias("viewed_share"),
+    )
+
+
+OFFER_COMPLETION_INFLUENCE_SQL = """
+WITH flat AS (
+    SELECT account_id, event, time_since_test_start AS t,
+           coalesce(struct_extract(value, 'offer_id'), struct_extract(value, 'offer id')) AS offer_id
+    FROM (SELECT DISTINCT * FROM account_events)
+    WHERE event IN ('offer received', 'offer viewed', 'offer completed')
+), m AS (
+    SELECT c.offer_id,
+           (SELECT max(r.t) FROM flat r WHERE r.event = 'offer received' AND r.account_id = c.account_id
+                AND r.offer_id = c.offer_id AND r.t <= c.t) AS last_receipt,
+           (SELECT max(v.t) FROM flat v WHERE v.event = 'offer viewed' AND v.account_id = c.account_id
+                AND v.offer_id = c.offer_id AND v.t <= c.t) AS last_view
+    FROM flat c WHERE c.event = 'offer completed'
+)
+SELECT m.offer_id, o.offer_type, count(*) AS n_completed, count(last_receipt) AS n_received_before,
+       count(*) FILTER (WHERE last_receipt IS NOT NULL AND last_view >= last_receipt) AS n_viewed_before,
+       count(*) FILTER (WHERE last_receipt IS NOT NULL AND last_view >= last_receipt) / count(*) AS viewed_share
+FROM m LEFT JOIN (SELECT DISTINCT id, offer_type FROM offers) o ON o.id = m.offer_id
+GROUP BY m.offer_id, o.offer_type
+"""

@@ -51,6 +51,7 @@ JOBS = [
     (offers.offer_funnel_counts, offers.OFFER_FUNNEL_COUNTS_SQL),
     (offers.conversion_by_last_offer_channel, offers.CONVERSION_BY_LAST_OFFER_CHANNEL_SQL),
     (offers.latest_receipt_per_account, offers.LATEST_RECEIPT_PER_ACCOUNT_SQL),
+    (offers.offer_completion_influence, offers.OFFER_COMPLETION_INFLUENCE_SQL),
     (roles.modelling_columns_by_role, roles.MODELLING_COLUMNS_BY_ROLE_SQL),
     (roles.gender_index, roles.GENDER_INDEX_SQL),
     (landing.list_json_files, landing.LIST_JSON_FILES_SQL),
