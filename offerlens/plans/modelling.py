@@ -30,6 +30,7 @@ import csv
 import io
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -314,21 +315,27 @@ SETTINGS = ("original", "manual_sampling")
 def compare_models_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean grouped five-fold AUC of DT, RF and GBT, each without and with undersampling."""
     data = _cv_frame(spark, tables_dir)
-    out = []
+    cells = [(name, setting) for name in COMPARED_MODELS for setting in SETTINGS]
+
+    def run(cell: tuple[str, str]) -> tuple[str, str, float | None, int]:
+        name, setting = cell
+        folds = ml.cross_validate(
+            data,
+            lambda: ml.model_family(name, SAMPLE_SEED),
+            k=N_FOLDS,
+            undersample_fit=setting == "manual_sampling",
+            sample_seed=SAMPLE_SEED,
+            output="raw",
+        )
+        aucs = [f.auc for f in folds]
+        mean = None if any(a is None for a in aucs) else sum(aucs) / len(aucs)
+        return name, setting, mean, len(folds)
+
+    # The cells are independent; their fits are submitted together so the
+    # executors stay busy between the many small jobs of each fit.
     try:
-        for name in COMPARED_MODELS:
-            for setting in SETTINGS:
-                folds = ml.cross_validate(
-                    data,
-                    lambda name=name: ml.model_family(name, SAMPLE_SEED),
-                    k=N_FOLDS,
-                    undersample_fit=setting == "manual_sampling",
-                    sample_seed=SAMPLE_SEED,
-                    output="raw",
-                )
-                aucs = [f.auc for f in folds]
-                mean = None if any(a is None for a in aucs) else sum(aucs) / len(aucs)
-                out.append((name, setting, mean, len(folds)))
+        with ThreadPoolExecutor(max_workers=len(cells)) as pool:
+            out = list(pool.map(run, cells))
     finally:
         data.unpersist()
     return spark.createDataFrame(out, "model string, setting string, mean_auc double, n_folds int")
