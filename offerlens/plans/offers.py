@@ -179,3 +179,57 @@ SELECT m.offer_id, o.offer_type, count(*) AS n_completed, count(last_receipt) AS
 FROM m LEFT JOIN (SELECT DISTINCT id, offer_type FROM offers) o ON o.id = m.offer_id
 GROUP BY m.offer_id, o.offer_type
 """
+
+
+def offer_completion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per completed offer id: completions that follow a receipt of the same offer by the
+    same account, the days from that latest receipt to the completion (min, mean, max),
+    and how many completed within the offer's catalogue duration."""
+    s = Sources(spark, tables_dir)
+    per = attribution.completion_influence(cleaning.dedup_rows(s.events)).filter(F.col("last_receipt").isNotNull())
+    cat = broadcast_if_small(
+        cleaning.dedup_rows(s.offers).select(F.col("id").alias("_cid"), "offer_type", "duration")
+    )
+    lag = F.col("time_since_test_start") - F.col("last_receipt")
+    rows = per.join(cat, per["offer_id"] == cat["_cid"], "left").withColumn("_lag", lag)
+    n = F.col("n_rows")
+    agg = rows.groupBy("offer_id", "offer_type", "duration").agg(
+        F.sum(n).cast("long").alias("n_completed_after_receipt"),
+        F.min("_lag").alias("min_lag_days"),
+        (F.sum(F.col("_lag") * n) / F.sum(n)).alias("mean_lag_days"),
+        F.max("_lag").alias("max_lag_days"),
+        F.sum(F.when(F.col("_lag") <= F.col("duration"), n).otherwise(F.lit(0))).cast("long").alias("n_within_duration"),
+    )
+    return agg.select(
+        "offer_id",
+        "offer_type",
+        "duration",
+        "n_completed_after_receipt",
+        "min_lag_days",
+        "mean_lag_days",
+        "max_lag_days",
+        F.when(F.col("duration").isNotNull(), F.col("n_within_duration")).alias("n_within_duration"),
+    )
+
+
+OFFER_COMPLETION_LAG_SQL = """
+WITH flat AS (
+    SELECT account_id, event, time_since_test_start AS t,
+           coalesce(struct_extract(value, 'offer_id'), struct_extract(value, 'offer id')) AS offer_id
+    FROM (SELECT DISTINCT * FROM account_events)
+    WHERE event IN ('offer received', 'offer completed')
+), m AS (
+    SELECT c.offer_id, c.t,
+           (SELECT max(r.t) FROM flat r WHERE r.event = 'offer received' AND r.account_id = c.account_id
+                AND r.offer_id = c.offer_id AND r.t <= c.t) AS last_receipt
+    FROM flat c WHERE c.event = 'offer completed'
+)
+SELECT m.offer_id, o.offer_type, o.duration, count(*) AS n_completed_after_receipt,
+       min(t - last_receipt) AS min_lag_days, avg(t - last_receipt) AS mean_lag_days,
+       max(t - last_receipt) AS max_lag_days,
+       CASE WHEN o.duration IS NOT NULL THEN count(*) FILTER (WHERE t - last_receipt <= o.duration) END
+           AS n_within_duration
+FROM m LEFT JOIN (SELECT DISTINCT id, offer_type, duration FROM offers) o ON o.id = m.offer_id
+WHERE last_receipt IS NOT NULL
+GROUP BY m.offer_id, o.offer_type, o.duration
+"""
