@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import merged_offer_id
-from offerlens.operators import attribution, cleaning
-from offerlens.plans.pipeline import ATTRIBUTED_PURCHASES_SQL, OFFER_RECEIPTS_SQL, Sources, attributed_purchases
+from offerlens.operators import attribution, cleaning, conversions
+from offerlens.plans.pipeline import (
+    ASOF_LAST_OFFER_SQL,
+    ATTRIBUTED_PURCHASES_SQL,
+    LABEL_PURCHASES_SQL,
+    OFFER_RECEIPTS_SQL,
+    Sources,
+    attributed_purchases,
+)
 from offerlens.schemas import CHANNELS, TAG_COMPLETED, TAG_RECEIVED, TAG_VIEWED
 from offerlens.session import broadcast_if_small
 
@@ -233,3 +240,57 @@ FROM m LEFT JOIN (SELECT DISTINCT id, offer_type, duration FROM offers) o ON o.i
 WHERE last_receipt IS NOT NULL
 GROUP BY m.offer_id, o.offer_type, o.duration
 """
+
+
+def conversion_by_offer_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion rate of purchases by the type of the last offer received and whether the
+    purchase fell inside that offer's validity window (received time plus catalogue duration).
+
+    ``offer_window`` is 'active' (within the duration), 'expired' (after it),
+    'no_offer' (nothing received before the purchase) or 'uncatalogued' (the offer
+    is not in the catalogue, so its duration is unknown).
+    """
+    s = Sources(spark, tables_dir)
+    ev = cleaning.dedup_rows(s.events)
+    asof = attribution.asof_last_offer(cleaning.purchases(ev), cleaning.receipts(ev))
+    labels = conversions.label_purchases(
+        cleaning.purchases(ev), conversions.completion_rollup(cleaning.completions(ev), s.offers)
+    )
+    key = ["account_id", "time_since_test_start"]
+    lab = labels.groupBy(*key).agg(F.max("target_converted").alias("target_converted"))
+    cat = broadcast_if_small(
+        cleaning.dedup_rows(s.offers).select(F.col("id").alias("_cid"), "offer_type", "duration")
+    )
+    rows = asof.join(cat, asof["received_offer_id"] == cat["_cid"], "left").join(lab, key, "left")
+    elapsed = F.col("time_since_test_start") - F.col("received_time")
+    window = (
+        F.when(F.col("received_time").isNull(), F.lit("no_offer"))
+        .when(F.col("duration").isNull(), F.lit("uncatalogued"))
+        .when(elapsed <= F.col("duration"), F.lit("active"))
+        .otherwise(F.lit("expired"))
+    )
+    g = rows.groupBy("offer_type", window.alias("offer_window")).agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.sum(F.coalesce(F.col("target_converted"), F.lit(0))).cast("long").alias("n_converted"),
+    )
+    return g.withColumn("conversion_rate", F.col("n_converted") / F.col("n_purchases"))
+
+
+CONVERSION_BY_OFFER_WINDOW_SQL = f"""
+WITH a AS ({ASOF_LAST_OFFER_SQL}),
+     o AS (SELECT DISTINCT id, offer_type, duration FROM offers),
+     lab AS (SELECT account_id, time_since_test_start, max(target_converted) AS target_converted
+             FROM ({LABEL_PURCHASES_SQL}) GROUP BY 1, 2),
+     x AS (
+       SELECT o.offer_type,
+              CASE WHEN a.received_time IS NULL THEN 'no_offer'
+                   WHEN o.duration IS NULL THEN 'uncatalogued'
+                   WHEN a.time_since_test_start - a.received_time <= o.duration THEN 'active'
+                   ELSE 'expired' END AS offer_window,
+              coalesce(lab.target_converted, 0) AS target_converted
+       FROM a LEFT JOIN o ON a.received_offer_id = o.id
+       LEFT JOIN lab ON a.account_id = lab.account_id AND a.time_since_test_start = lab.time_since_test_start)
+SELECT offer_type, offer_window, count(*) AS n_purchases, CAST(sum(target_converted) AS BIGINT) AS n_converted,
+       sum(target_converted) / count(*) AS conversion_rate
+FROM x GROUP BY offer_type, offer_window
+"""
