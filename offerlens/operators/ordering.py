@@ -56,6 +56,7 @@ def prefix_sums(
     )
     within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumns({f"_bw_{v}": F.coalesce(F.sum(v).over(within), F.lit(0)) for v in value_cols})
+    # One row per bucket: at most n_buckets + 1 rows whatever the data size.
     out = b.join(F.broadcast(totals), "_bucket")
     return out.withColumns({f"{v}_before": F.col(f"_bo_{v}") + F.col(f"_bw_{v}") for v in value_cols}).drop(
         "_bucket", *[f"_bo_{v}" for v in value_cols], *[f"_bw_{v}" for v in value_cols]
