@@ -135,3 +135,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, floor: int = 200) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``: about one
+    partition per ``target_bytes`` of input, so each shuffle block fits in executor
+    memory. AQE then coalesces the small ones at run time."""
+    return max(floor, -(-int(input_bytes) // int(target_bytes)))
+
+
+def large_run_conf(input_bytes: int, checkpoint_dir: str) -> dict[str, str]:
+    """Settings for a run over a large event log on a cluster.
+
+    Adaptive execution re-plans joins and partition counts from runtime sizes and
+    splits skewed join partitions (a hot account); scans read splits of about the
+    target size; time zone is fixed so date parsing does not depend on the host.
+    ``checkpoint_dir`` must be a folder every executor can reach.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes)),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.checkpoint.dir": checkpoint_dir,
+    }
