@@ -294,3 +294,66 @@ SELECT offer_type, offer_window, count(*) AS n_purchases, CAST(sum(target_conver
        sum(target_converted) / count(*) AS conversion_rate
 FROM x GROUP BY offer_type, offer_window
 """
+
+
+def offer_funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel of the catalogue: receipts, views and completions of the offers sent
+    through it, distinct accounts reached, and view and completion rates per receipt.
+
+    The event log carries no channel, so an event counts once for every channel in
+    its offer's catalogue list: 'unknown' when the list is missing, 'none' when the
+    offer is not in the catalogue. The channel table (at most four rows per offer)
+    is broadcast after a size check.
+    """
+    s = Sources(spark, tables_dir)
+    cat = cleaning.dedup_rows(s.offers).select(
+        F.col("id").alias("_cid"),
+        F.explode(F.when(F.col("channels").isNull(), F.array(F.lit("unknown"))).otherwise(F.col("channels"))).alias(
+            "channel"
+        ),
+    )
+    cat = broadcast_if_small(cat.distinct())
+    ev = (
+        cleaning.dedup_rows(s.events)
+        .filter(F.col("event").isin(TAG_RECEIVED, TAG_VIEWED, TAG_COMPLETED))
+        .select("account_id", "event", merged_offer_id().alias("_oid"))
+    )
+    joined = ev.join(cat, ev["_oid"] == cat["_cid"], "left").select(
+        "account_id", "event", F.coalesce(F.col("channel"), F.lit("none")).alias("channel")
+    )
+    tag = F.col("event")
+    g = joined.groupBy("channel").agg(
+        F.count_if(tag == TAG_RECEIVED).cast("long").alias("n_received"),
+        F.count_if(tag == TAG_VIEWED).cast("long").alias("n_viewed"),
+        F.count_if(tag == TAG_COMPLETED).cast("long").alias("n_completed"),
+        F.count_distinct(F.when(tag == TAG_RECEIVED, F.col("account_id"))).cast("long").alias("accounts_received"),
+    )
+    rec = F.col("n_received")
+    return g.select(
+        "*",
+        F.when(rec > 0, F.col("n_viewed") / rec).alias("view_rate"),
+        F.when(rec > 0, F.col("n_completed") / rec).alias("completion_rate"),
+    )
+
+
+OFFER_FUNNEL_BY_CHANNEL_SQL = """
+WITH cat AS (SELECT DISTINCT id AS cid, unnest(coalesce(channels, ['unknown'])) AS channel FROM offers),
+     ev AS (SELECT account_id, event,
+                   coalesce(struct_extract(value, 'offer_id'), struct_extract(value, 'offer id')) AS oid
+            FROM (SELECT DISTINCT * FROM account_events)
+            WHERE event IN ('offer received', 'offer viewed', 'offer completed')),
+     j AS (SELECT ev.account_id, ev.event, coalesce(c.channel, 'none') AS channel
+           FROM ev LEFT JOIN (SELECT DISTINCT cid, channel FROM cat) c ON ev.oid = c.cid)
+SELECT channel,
+       count(*) FILTER (WHERE event = 'offer received') AS n_received,
+       count(*) FILTER (WHERE event = 'offer viewed') AS n_viewed,
+       count(*) FILTER (WHERE event = 'offer completed') AS n_completed,
+       count(DISTINCT CASE WHEN event = 'offer received' THEN account_id END) AS accounts_received,
+       CASE WHEN count(*) FILTER (WHERE event = 'offer received') > 0
+            THEN count(*) FILTER (WHERE event = 'offer viewed') / count(*) FILTER (WHERE event = 'offer received') END
+           AS view_rate,
+       CASE WHEN count(*) FILTER (WHERE event = 'offer received') > 0
+            THEN count(*) FILTER (WHERE event = 'offer completed') / count(*) FILTER (WHERE event = 'offer received') END
+           AS completion_rate
+FROM j GROUP BY channel
+"""

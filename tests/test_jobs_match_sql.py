@@ -54,6 +54,7 @@ JOBS = [
     (offers.offer_completion_influence, offers.OFFER_COMPLETION_INFLUENCE_SQL),
     (offers.offer_completion_lag, offers.OFFER_COMPLETION_LAG_SQL),
     (offers.conversion_by_offer_window, offers.CONVERSION_BY_OFFER_WINDOW_SQL),
+    (offers.offer_funnel_by_channel, offers.OFFER_FUNNEL_BY_CHANNEL_SQL),
     (roles.modelling_columns_by_role, roles.MODELLING_COLUMNS_BY_ROLE_SQL),
     (roles.gender_index, roles.GENDER_INDEX_SQL),
     (landing.list_json_files, landing.LIST_JSON_FILES_SQL),
