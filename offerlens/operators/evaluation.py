@@ -47,6 +47,30 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
     return agg.select(auc.alias("auc"), n_pos.alias("n_pos"), n_neg.alias("n_neg"))
 
 
+def roc_auc_by(df: DataFrame, groups: list[str], score: str = "score", label: str = "label") -> DataFrame:
+    """Exact ROC AUC (ties count one half) within each group: ``(*groups, auc, n_pos, n_neg)``.
+
+    Rows are first reduced to one per group and distinct score; the running count of
+    negatives then restarts per group without any task holding a whole group. A group
+    with only one class gets a null AUC.
+    """
+    counts = df.groupBy(*groups, F.col(score).alias("s")).agg(
+        F.sum(F.col(label)).cast("long").alias("pos"),
+        F.sum(1 - F.col(label)).cast("long").alias("neg"),
+    )
+    g = prefix_sums(counts, ["s"], ["neg"], partition_cols=groups)
+    agg = g.groupBy(*groups).agg(
+        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("u"),
+        F.sum("pos").cast("long").alias("n_pos"),
+        F.sum("neg").cast("long").alias("n_neg"),
+    )
+    auc = F.when(
+        (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+        F.col("u") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")),
+    )
+    return agg.select(*groups, auc.alias("auc"), "n_pos", "n_neg")
+
+
 def binned_roc_auc(df: DataFrame, score: str = "score", label: str = "label", bins: int = 1000) -> DataFrame:
     """ROC AUC from Spark's evaluator over at most ``bins`` score bins, with exact class counts."""
     spark = df.sparkSession

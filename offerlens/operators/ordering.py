@@ -41,23 +41,38 @@ def prefix_sums(
     order_cols: Sequence[str],
     value_cols: Sequence[str],
     n_buckets: int = DEFAULT_BUCKETS,
+    partition_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<v>_before`` (sum of ``v`` over rows strictly earlier in ``order_cols`` order)
     and ``<v>_total`` for each value column. ``order_cols`` must be unique per row.
+
+    With ``partition_cols`` the sums restart in each group of those columns, and
+    ``order_cols`` need only be unique within a group. A large group still spreads
+    over many buckets, so no task holds a whole group.
     """
+    parts = list(partition_cols)
     b = _order_buckets(df, order_cols[0], n_buckets)
-    totals = b.groupBy("_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
-    over_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
+    totals = b.groupBy(*parts, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
+    over_buckets = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*parts)
     totals = totals.select(
+        *parts,
         "_bucket",
         *[F.coalesce(F.sum(f"_bt_{v}").over(over_buckets), F.lit(0)).alias(f"_bo_{v}") for v in value_cols],
         *[F.sum(f"_bt_{v}").over(everything).alias(f"{v}_total") for v in value_cols],
     )
-    within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumns({f"_bw_{v}": F.coalesce(F.sum(v).over(within), F.lit(0)) for v in value_cols})
-    # One row per bucket: at most n_buckets + 1 rows whatever the data size.
-    out = b.join(F.broadcast(totals), "_bucket")
+    if parts:
+        # One row per group and bucket: its size follows the number of groups, so
+        # adaptive execution picks the join from the measured size. Null group
+        # values are a group of their own, hence the null-safe match.
+        t = totals.select(*[F.col(c).alias(f"_tp_{c}") for c in [*parts, "_bucket"]], *totals.columns[len(parts) + 1 :])
+        cond = [b[c].eqNullSafe(t[f"_tp_{c}"]) for c in [*parts, "_bucket"]]
+        out = b.join(t, cond).drop(*[f"_tp_{c}" for c in [*parts, "_bucket"]])
+    else:
+        # One row per bucket: at most n_buckets + 1 rows whatever the data size.
+        out = b.join(F.broadcast(totals), "_bucket")
     return out.withColumns({f"{v}_before": F.col(f"_bo_{v}") + F.col(f"_bw_{v}") for v in value_cols}).drop(
         "_bucket", *[f"_bo_{v}" for v in value_cols], *[f"_bw_{v}" for v in value_cols]
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import evaluation as ev
-from offerlens.plans.pipeline import INTERIM_TABLE_SQL, interim_rows
+from offerlens.plans.stages import INTERIM_TABLE_SQL, interim_rows
 
 ROW_KEY = ("account_id", "time_since_test_start", "amount")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.plans.pipeline import Sources
+from offerlens.plans.stages import Sources
 from offerlens.sources import landing
 
 

@@ -42,7 +42,7 @@ from offerlens.operators import modelling as ml
 from offerlens.operators.encoding import numeric_candidates
 from offerlens.operators.history import build_features
 from offerlens.operators.sampling import assign_folds, split_accounts, undersample
-from offerlens.plans.pipeline import Sources, build_processed_table, interim_rows
+from offerlens.plans.stages import Sources, build_processed_table, interim_rows
 from offerlens.schemas import ENGINEERED_FEATURES, PROCESSED_COLUMNS
 from offerlens.session import input_fingerprint, path_exists, publish, read_text, store_dir, write_text
 from offerlens.sources import read_stage, source_path, write_stage
@@ -477,6 +477,30 @@ def final_model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def test_auc_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out AUC of the final model within each registration year and each gender.
+
+    A good overall AUC can hide cohorts the model ranks poorly; this shows them.
+    Each scored test row joins one year cohort and one gender cohort (a null year
+    or gender is a cohort of its own), and all cohorts are measured in one pass.
+    """
+    scored = score_rows(final_model(spark, tables_dir), test_rows(spark, tables_dir), ("reg_year", "gender", LABEL))
+    scored = scored.filter(F.col("prob_1").isNotNull())
+    member = F.explode(
+        F.array(
+            F.struct(F.lit("registration_year").alias("cohort"), F.col("reg_year").cast("string").alias("value")),
+            F.struct(F.lit("gender").alias("cohort"), F.col("gender").alias("value")),
+        )
+    )
+    rows = scored.select(
+        member.alias("m"), F.col("prob_1").alias("score"), F.col(LABEL).cast("int").alias("label")
+    ).select("m.cohort", "m.value", "score", "label")
+    auc = ev.roc_auc_by(rows, ["cohort", "value"])
+    return auc.select(
+        "cohort", "value", (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), "n_pos", "n_neg", "auc"
+    ).orderBy("cohort", F.col("value").asc_nulls_first())
+
+
 def final_model_training_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class report of the final model on its own train rows at the 0.5 rule."""
     scored = score_rows(final_model(spark, tables_dir), train_rows(spark, tables_dir), (LABEL,))

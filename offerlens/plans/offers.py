@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.columns import merged_offer_id
 from offerlens.operators import attribution, cleaning, conversions
-from offerlens.plans.pipeline import (
+from offerlens.plans.stages import (
     ASOF_LAST_OFFER_SQL,
     ATTRIBUTED_PURCHASES_SQL,
     LABEL_PURCHASES_SQL,

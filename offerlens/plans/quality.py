@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import validation
-from offerlens.plans.pipeline import Sources
+from offerlens.plans.stages import Sources
 from offerlens.session import new_run_dir
 from offerlens.sources import read_stage, write_stage
 

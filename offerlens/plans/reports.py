@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.columns import band_label
 from offerlens.operators import cleaning, profiling
-from offerlens.plans.pipeline import (
+from offerlens.plans.stages import (
     CLEAN_PROFILES_SQL,
     FLATTEN_EVENT_PAYLOAD_SQL,
     INTERIM_TABLE_SQL,
@@ -27,7 +27,7 @@ from offerlens.plans.pipeline import (
 
 
 def raw_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows, columns, distinct and duplicate rows of each raw source as the pipeline sees it."""
+    """Rows, columns, distinct and duplicate rows of each raw source as the jobs read it."""
     s = Sources(spark, tables_dir)
     offers = cleaning.array_flags(s.offers)
     events = cleaning.flatten_payload(s.events)

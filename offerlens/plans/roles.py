@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import encoding
-from offerlens.plans.pipeline import INTERIM_TABLE_SQL, Sources, interim_rows, processed_rows
+from offerlens.plans.stages import INTERIM_TABLE_SQL, Sources, interim_rows, processed_rows
 
 
 def modelling_columns_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The raw-to-processed pipeline and its steps as jobs over a tables folder."""
+"""The raw-to-processed stages and each step as a job over a tables folder."""
 
 from __future__ import annotations
 

@@ -7,20 +7,20 @@ import os
 
 import pytest
 
-from offerlens.plans import evaluation, landing, offers, pipeline, quality, reports, roles
+from offerlens.plans import evaluation, landing, offers, stages, quality, reports, roles
 from oracle import assert_same, duck
 
 JOBS = [
-    (pipeline.dedup_event_log, pipeline.DEDUP_EVENT_LOG_SQL),
-    (pipeline.flatten_event_payload, pipeline.FLATTEN_EVENT_PAYLOAD_SQL),
-    (pipeline.offer_channel_flags, pipeline.OFFER_CHANNEL_FLAGS_SQL),
-    (pipeline.offer_receipts, pipeline.OFFER_RECEIPTS_SQL),
-    (pipeline.purchase_events, pipeline.PURCHASE_EVENTS_SQL),
-    (pipeline.completion_rollup, pipeline.COMPLETION_ROLLUP_SQL),
-    (pipeline.label_purchases, pipeline.LABEL_PURCHASES_SQL),
-    (pipeline.clean_profiles, pipeline.CLEAN_PROFILES_SQL),
-    (pipeline.asof_last_offer, pipeline.ASOF_LAST_OFFER_SQL),
-    (pipeline.attributed_purchases, pipeline.ATTRIBUTED_PURCHASES_SQL),
+    (stages.dedup_event_log, stages.DEDUP_EVENT_LOG_SQL),
+    (stages.flatten_event_payload, stages.FLATTEN_EVENT_PAYLOAD_SQL),
+    (stages.offer_channel_flags, stages.OFFER_CHANNEL_FLAGS_SQL),
+    (stages.offer_receipts, stages.OFFER_RECEIPTS_SQL),
+    (stages.purchase_events, stages.PURCHASE_EVENTS_SQL),
+    (stages.completion_rollup, stages.COMPLETION_ROLLUP_SQL),
+    (stages.label_purchases, stages.LABEL_PURCHASES_SQL),
+    (stages.clean_profiles, stages.CLEAN_PROFILES_SQL),
+    (stages.asof_last_offer, stages.ASOF_LAST_OFFER_SQL),
+    (stages.attributed_purchases, stages.ATTRIBUTED_PURCHASES_SQL),
     (reports.raw_shape_audit, reports.RAW_SHAPE_AUDIT_SQL),
     (reports.profile_null_counts, reports.PROFILE_NULL_COUNTS_SQL),
     (reports.event_null_counts, reports.EVENT_NULL_COUNTS_SQL),
@@ -85,8 +85,8 @@ def test_job_matches_sql(spark, data_root, job, sql):
 @pytest.mark.parametrize(
     "job,sql",
     [
-        (pipeline.build_interim_table, pipeline.INTERIM_TABLE_SQL),
-        (pipeline.build_processed_table, pipeline.PROCESSED_TABLE_SQL),
+        (stages.build_interim_table, stages.INTERIM_TABLE_SQL),
+        (stages.build_processed_table, stages.PROCESSED_TABLE_SQL),
     ],
     ids=["interim", "processed"],
 )

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlens.operators import modelling as ml
-from offerlens.plans import modelling, pipeline
+from offerlens.plans import modelling, stages
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,7 @@ def tables_dir(data_root):
 
 def test_split_is_exact_and_disjoint(spark, tables_dir):
     acc = modelling.split_train_test_accounts(spark, tables_dir).toPandas()
-    processed = pipeline.processed_rows(spark, tables_dir)
+    processed = stages.processed_rows(spark, tables_dir)
     n_accounts = processed.select("account_id").distinct().count()
     assert len(acc) == n_accounts
     assert acc["account_id"].is_unique
@@ -32,7 +32,7 @@ def test_split_is_exact_and_disjoint(spark, tables_dir):
 def test_split_does_not_depend_on_partitioning(spark, tables_dir):
     from offerlens.operators.sampling import split_accounts
 
-    rows = pipeline.interim_rows(spark, tables_dir)
+    rows = stages.interim_rows(spark, tables_dir)
     a = {tuple(r) for r in split_accounts(rows.repartition(3)).select("account_id", "split").collect()}
     b = {tuple(r) for r in split_accounts(rows.repartition(11)).select("account_id", "split").collect()}
     assert a == b
@@ -44,7 +44,7 @@ def test_leakage_check_counts(spark, tables_dir):
     assert r.overlap_accounts == 0
     assert r.train_accounts == acc.filter(F.col("split") == "train").count()
     assert r.test_accounts == acc.filter(F.col("split") == "test").count()
-    assert r.train_rows + r.test_rows == pipeline.processed_rows(spark, tables_dir).count()
+    assert r.train_rows + r.test_rows == stages.processed_rows(spark, tables_dir).count()
 
 
 def test_folds_cover_train_accounts_once(spark, tables_dir):
@@ -145,9 +145,32 @@ def test_final_model_auc_beats_chance_on_train(spark, tables_dir):
     assert 0.0 <= rows["test"].auc <= 1.0
 
 
+def test_cohort_auc_equals_brute_force(spark, tables_dir):
+    got = modelling.test_auc_by_cohort(spark, tables_dir).toPandas()
+    model = modelling.final_model(spark, tables_dir)
+    scored = modelling.score_rows(model, modelling.test_rows(spark, tables_dir), ("reg_year", "gender", "target_converted"))
+    pdf = scored.filter(F.col("prob_1").isNotNull()).toPandas()
+    pdf["registration_year"] = pdf["reg_year"].map(lambda v: None if v is None or v != v else str(int(v)))
+    assert set(got["cohort"]) == {"registration_year", "gender"}
+    for cohort, col in (("registration_year", "registration_year"), ("gender", "gender")):
+        mine = got[got["cohort"] == cohort]
+        assert int(mine["n_rows"].sum()) == len(pdf)
+        for _, r in mine.iterrows():
+            key = r["value"]
+            g = pdf[pdf[col].isna()] if key is None else pdf[pdf[col] == key]
+            pos = g.loc[g["target_converted"] == 1, "prob_1"].to_numpy()
+            neg = g.loc[g["target_converted"] == 0, "prob_1"].to_numpy()
+            assert (r["n_pos"], r["n_neg"]) == (len(pos), len(neg))
+            if len(pos) and len(neg):
+                wins = sum(float((p > neg).sum()) + 0.5 * float((p == neg).sum()) for p in pos)
+                assert r["auc"] == pytest.approx(wins / (len(pos) * len(neg)))
+            else:
+                assert r["auc"] is None or r["auc"] != r["auc"]
+
+
 def test_raw_event_scores_cover_every_purchase(spark, tables_dir):
     scored = modelling.score_raw_events(spark, tables_dir)
-    assert scored.count() == pipeline.processed_rows(spark, tables_dir).count()
+    assert scored.count() == stages.processed_rows(spark, tables_dir).count()
 
 
 def test_tuning_search_is_repeatable(spark, tables_dir):

@@ -18,7 +18,7 @@ from offerlens.operators import evaluation as ev
 from offerlens.operators import history
 from offerlens.operators import modelling as ml
 from offerlens.operators.ordering import global_rank, prefix_sums
-from offerlens.plans import evaluation, offers, pipeline, quality, reports
+from offerlens.plans import evaluation, offers, stages, quality, reports
 from offerlens.schemas import PROCESSED_COLUMNS
 from oracle import norm
 
@@ -64,6 +64,55 @@ def test_prefix_sums_equal_running_totals(spark, pairs):
         assert got[o] == (sum(x for p, x in pairs if p < o), total)
 
 
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 1_000), st.integers(-5, 5)),
+        min_size=1,
+        max_size=80,
+        unique_by=lambda t: (t[0], t[1]),
+    )
+)
+def test_grouped_prefix_sums_restart_per_group(spark, rows):
+    df = spark.createDataFrame(rows, "g string, o int, x long")
+    got = prefix_sums(df, ["o"], ["x"], n_buckets=4, partition_cols=["g"]).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        mine = [(o, x) for g, o, x in rows if g == r.g]
+        assert r.x_before == sum(x for o, x in mine if o < r.o)
+        assert r.x_total == sum(x for _, x in mine)
+
+
+def _pairwise_auc(pairs):
+    pos = [s for s, y in pairs if y == 1]
+    neg = [s for s, y in pairs if y == 0]
+    if not pos or not neg:
+        return None
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["x", "y", "z", None]), st.integers(0, 6), st.integers(0, 1)),
+        min_size=1,
+        max_size=70,
+    )
+)
+def test_grouped_auc_equals_pairwise_count(spark, rows):
+    # Few distinct scores force ties; a group may hold one class only or a null key.
+    df = spark.createDataFrame([(g, s / 6.0, y) for g, s, y in rows], "g string, score double, label int")
+    got = {r.g: r for r in ev.roc_auc_by(df, ["g"]).collect()}
+    assert set(got) == {g for g, _, _ in rows}
+    for g, r in got.items():
+        mine = [(s / 6.0, y) for k, s, y in rows if k == g]
+        assert r.n_pos == sum(y for _, y in mine)
+        assert r.n_neg == len(mine) - r.n_pos
+        want = _pairwise_auc(mine)
+        assert (r.auc is None) if want is None else r.auc == pytest.approx(want)
+
+
 # ------------------------------------------------------------------ history features
 
 
@@ -82,7 +131,7 @@ def _obeys_history_law(pdf) -> None:
 
 
 def test_history_split_path_obeys_the_law(spark, small):
-    interim = pipeline.interim_rows(spark, small)
+    interim = stages.interim_rows(spark, small)
     cols = ["account_id", "time_since_test_start", "real_amount", "target_converted",
             "n_transactions_so_far", "amount_cumulative", "n_conversions_so_far"]
     plain = history.build_features(interim).select(*cols).toPandas()
@@ -98,14 +147,14 @@ def test_history_split_path_obeys_the_law(spark, small):
 
 
 def test_history_does_not_depend_on_partitioning(spark, small):
-    interim = pipeline.interim_rows(spark, small)
+    interim = stages.interim_rows(spark, small)
     a = history.build_features(interim.repartition(3))
     b = history.build_features(interim.repartition(17, "gender"))
     assert _rows(a) == _rows(b)
 
 
 def test_later_events_leave_earlier_rows_unchanged(spark, small):
-    s = pipeline.Sources(spark, small)
+    s = stages.Sources(spark, small)
     cut = 20.0
     early_events = s.events.filter(F.col("time_since_test_start") < cut)
     from offerlens.operators.conversions import interim_plan
@@ -212,9 +261,9 @@ def test_tuning_trials_stay_in_range():
 # ------------------------------------------------------------------ plans
 
 PLAN_JOBS = [
-    pipeline.attributed_purchases,
-    pipeline.asof_last_offer,
-    pipeline.processed_rows,
+    stages.attributed_purchases,
+    stages.asof_last_offer,
+    stages.processed_rows,
     reports.raw_distinct_counts,
     reports.feature_class_stats,
     reports.account_conversion_summary,
