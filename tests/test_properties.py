@@ -113,6 +113,25 @@ def test_grouped_auc_equals_pairwise_count(spark, rows):
         assert (r.auc is None) if want is None else r.auc == pytest.approx(want)
 
 
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 12), st.sampled_from(["o1", "o2", "o3"])), max_size=25),
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 12)), min_size=1, max_size=25),
+    st.sampled_from([0.25, 1.0, 2.5, 100.0]),
+)
+def test_asof_equals_brute_force_for_any_bucket_width(spark, receipts, purchases, width):
+    from offerlens.operators.attribution import asof_last_offer
+
+    rec = spark.createDataFrame([(a, t / 4.0, o) for a, t, o in receipts], "account_id string, received_time double, received_offer_id string")
+    pur = spark.createDataFrame([(a, t / 4.0, i) for i, (a, t) in enumerate(purchases)], "account_id string, time_since_test_start double, n int")
+    got = {r.n: (r.received_offer_id, r.received_time) for r in asof_last_offer(pur, rec, bucket_width=width).collect()}
+    assert len(got) == len(purchases)
+    for i, (a, t) in enumerate(purchases):
+        before = [(rt / 4.0, o) for ra, rt, o in receipts if ra == a and rt <= t]
+        want = (None, None) if not before else (max(before)[1], max(before)[0])
+        assert got[i] == want
+
+
 # ------------------------------------------------------------------ history features
 
 
