@@ -197,6 +197,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     )
 
 
+def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those that nearly repeat a document of a smaller id, directly or over others.
+
+    Of rows that share an id, one stays. Rows without id stay.
+    """
+    groups = stored(near_duplicate_groups(docs, words, percent, id_col, text_col), "duplicate-groups")
+    repeats = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(id_col)).distinct()
+    kept = docs.join(broadcast_if_small(repeats, 1_000_000), id_col, "left_anti")
+    twice = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(id_col))
+    if twice.isEmpty():
+        return kept
+    return kept.join(twice, id_col, "left_anti").union(kept.join(twice, id_col, "left_semi").dropDuplicates([id_col]))
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths or more of their three-word shingles."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"), words=3, percent=90)

@@ -49,6 +49,16 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: int)
     return mix((sums[ends] - sums[starts]) * downs[starts])
 
 
+def word_hashes(data: np.ndarray | list[str], starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each word, A-Z lower-cased: of a list, or of spans of UTF-8 bytes."""
+    if isinstance(data, list):
+        coded = [w.encode() for w in data]
+        ends = np.cumsum([len(w) for w in coded])
+        starts = ends - [len(w) for w in coded]
+        data = np.frombuffer(b"".join(coded), np.uint8)
+    return _spans(_LOWER[data], starts, ends, 0)
+
+
 @dataclass
 class Slice:
     """Consecutive texts of a batch: rows ``first`` to ``first + len(bounds) - 1``.
