@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from offerlens.llm.tables import read_table
 
@@ -308,7 +309,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
     pieces = read_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
     kept = _beside(docs, out_col)
     rows = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).alias("\0text"))
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema.add(out_col, "array<int>")
+    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema.add(out_col, ArrayType(IntegerType()))
     return rows.mapInArrow(_encoder(pieces, len(kept), schema.names), schema)
 
 
