@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.tables import read_table, stored
-from offerlens.session import new_run_dir
+from offerlens.session import broadcast_if_small, new_run_dir
 
 CHUNK_BYTES = 1 << 20
 FILE_BYTES = 64 << 20
@@ -101,8 +101,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
         F.encode(F.coalesce(F.col(body_col), F.lit("")), "UTF-8").alias("body"),
         F.col(id_col).alias("id"),
     ).withColumn("sha1", F.sha1("body"))
-    keepers = stored(rows.groupBy("sha1").agg(F.max("id").cast("string").alias("keeper")), "payloads")
-    records = rows.join(keepers, "sha1").select("record", "url", "body", "sha1", "keeper")
+    repeated = rows.groupBy("sha1").agg(F.max("id").cast("string").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
+    records = rows.join(broadcast_if_small(stored(repeated, "payloads")), "sha1", "left").select("record", "url", "body", "sha1", "keeper")
     return stored(records.mapInArrow(_writer(folder, date), "file string"), "archives")
 
 
