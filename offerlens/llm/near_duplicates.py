@@ -33,7 +33,7 @@ from offerlens.llm.tables import read_table, stored
 from offerlens.llm.words import _spans, mix, slices
 from offerlens.session import broadcast_if_small
 
-BAND = 1.3  # upper over lower size of a band
+BAND = 1.3  # upper over lower size of a band, at least
 
 _SETS = "doc long, node long, size int"
 _SKETCH = ["p0", "p1", "p2", "p3"]
@@ -59,10 +59,11 @@ def _node(shingles: np.ndarray) -> int:
 def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set, for its band of sizes and, where partners may be in it, the next."""
     size = len(shingles)
-    band = int(math.log(size) / math.log(BAND) + 1e-9)
+    step = max(BAND, 100 / percent)  # so that partners are at most one band away
+    band = int(math.log(size) / math.log(step) + 1e-9)
     out = []
     while True:
-        low, high = math.ceil(BAND**band - 1e-9), math.ceil(BAND ** (band + 1) - 1e-9) - 1
+        low, high = math.ceil(step**band - 1e-9), math.ceil(step ** (band + 1) - 1e-9) - 1
         if high >= size or low > size:
             parts = 2 * high * (100 - percent) // (100 + percent) + 1
             edges = np.searchsorted(shingles, (np.arange(parts + 1, dtype=np.float64) / parts * 2.0**64)[1:-1].astype(np.uint64))

@@ -21,16 +21,29 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm.runs import after_first_owner, shared_by_owners
+from offerlens.llm.runs import after_first_owner, settle, shared_by_owners
 from offerlens.llm.tables import read_table, stored
 from offerlens.llm.words import sliding, slices
 
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
-_HALVES = "half long, doc long, body int, at int"
-_WINDOWS = "full long, proof long, doc long, body int, at int"
+_HALVES = "half long, doc long, body int, at int, decided boolean"
+_WINDOWS = "full long, proof long, doc long, body int, at int, decided boolean"
+
+
+def _settled(parts: list[list[np.ndarray]], names: list[str], keys: int, later_only: bool) -> Iterator[pa.RecordBatch]:
+    """One batch of the rows found in a batch of texts, with what they settle among themselves."""
+    if parts:
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        rows, decided = settle(columns[:keys], columns[keys], later_only)
+        yield pa.RecordBatch.from_arrays([*(pa.array(c[rows]) for c in columns), pa.array(decided)], names=[*names, "decided"])
+
+
+def _dealt(key: str) -> Column:
+    """Undecided rows meet by key; decided ones only need spreading."""
+    return F.when(F.col("decided"), F.xxhash64("doc", "at")).otherwise(F.col(key))
 
 
 def _halves(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -41,6 +54,7 @@ def _halves(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, bodies = (batch.column(i).to_numpy() for i in (0, 1))
+            found = []
             for part in slices(batch.column(2)):
                 hashes, inside = part.windows(half)
                 _, whole = part.windows(window)
@@ -50,15 +64,9 @@ def _halves(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 pad = np.zeros(among - 1, np.uint64)
                 at = np.flatnonzero((sliding(np.r_[pad, least, pad], among, np.maximum) == hashes) & inside)
                 texts = part.texts()[at]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes[at].view(np.int64)),
-                        pa.array(docs[texts]),
-                        pa.array(bodies[texts]),
-                        pa.array((at - part.bounds[texts - part.first]).astype(np.int32)),
-                    ],
-                    names=["half", "doc", "body", "at"],
-                )
+                place = (at - part.bounds[texts - part.first]).astype(np.int32)
+                found.append([hashes[at].view(np.int64), docs[texts], bodies[texts], place])
+            yield from _settled(found, ["half", "doc", "body", "at"], 1, later_only=False)
 
     return scan
 
@@ -71,6 +79,7 @@ def _extended(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for batch in batches:
             docs, bodies = (batch.column(i).to_numpy() for i in (0, 1))
             lists = batch.column(3)
+            found = []
             spots, ends = lists.flatten().to_numpy(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
             for part in slices(batch.column(2)):
                 hashes, whole = part.windows(window)
@@ -85,16 +94,9 @@ def _extended(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 at = np.flatnonzero(whole & (np.cumsum(marks)[: len(whole)] > 0))
                 texts = part.texts()[at]
                 proofs, _ = part.windows(window, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes[at].view(np.int64)),
-                        pa.array(proofs[at].view(np.int64)),
-                        pa.array(docs[texts]),
-                        pa.array(bodies[texts]),
-                        pa.array((at - part.bounds[texts - part.first]).astype(np.int32)),
-                    ],
-                    names=["full", "proof", "doc", "body", "at"],
-                )
+                place = (at - part.bounds[texts - part.first]).astype(np.int32)
+                found.append([hashes[at].view(np.int64), proofs[at].view(np.int64), docs[texts], bodies[texts], place])
+            yield from _settled(found, ["full", "proof", "doc", "body", "at"], 2, later_only=True)
 
     return scan
 
@@ -144,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     known = keys.where("doc is not null and words is not null")
     halves = (
         known.mapInArrow(_halves(window), _HALVES)
-        .repartition("half")
+        .repartition(_dealt("half"))
         .sortWithinPartitions("half", "doc")
         .mapInArrow(shared_by_owners("half", "doc"), _HALVES)
     )
@@ -153,7 +155,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
         known.join(spots, ["doc", "body"])
         .select("doc", "body", "words", "spots")
         .mapInArrow(_extended(window), _WINDOWS)
-        .repartition("full")
+        .repartition(_dealt("full"))
         .sortWithinPartitions("full", "proof", "doc")
         .mapInArrow(after_first_owner(["full", "proof"], "doc"), _WINDOWS)
     )
