@@ -4,6 +4,8 @@ Two sets of similarity s or more differ in at most k elements, where k follows
 from s and their sizes. Cut the range of shingle hashes into k + 1 equal parts: at most k of
 them differ, so one part holds the same shingles in both sets. The hash of each
 part is a signature, and only sets with a signature in common are compared.
+Parts with hardly a shingle would match by chance, so there are 2e parts more, and each set
+leaves out its e smallest: 2e + 1 parts are equal, so one of them is in both.
 k depends on the sizes, so signatures are made per band of sizes, and a set near
 the upper end of its band also signs for the next one.
 
@@ -37,6 +39,7 @@ BAND = 1.3  # upper over lower size of a band, at least
 
 _SETS = "doc long, node long, size int"
 _SKETCH = ["p0", "p1", "p2", "p3"]
+_WIDE = 4096  # bits of the sketch that pairs are compared by before their shingles are
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -65,11 +68,14 @@ def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     while True:
         low, high = math.ceil(step**band - 1e-9), math.ceil(step ** (band + 1) - 1e-9) - 1
         if high >= size or low > size:
-            parts = 2 * high * (100 - percent) // (100 + percent) + 1
+            differ = 2 * high * (100 - percent) // (100 + percent)
+            spare = differ // 8
+            parts = differ + 1 + 2 * spare
             edges = np.searchsorted(shingles, (np.arange(parts + 1, dtype=np.float64) / parts * 2.0**64)[1:-1].astype(np.uint64))
             sums = np.r_[np.uint64(0), np.cumsum(mix(shingles))]
             bounds = np.r_[0, edges, size]
-            out.append(mix(sums[bounds[1:]] - sums[bounds[:-1]] + (np.arange(parts, dtype=np.uint64) << np.uint64(16)) + np.uint64(band + 1)))
+            signed = mix(sums[bounds[1:]] - sums[bounds[:-1]] + (np.arange(parts, dtype=np.uint64) << np.uint64(16)) + np.uint64(band + 1))
+            out.append(signed[np.argpartition(np.diff(bounds), spare)[spare:]] if spare else signed)
             if low > size or size * 100 // percent <= high:
                 return np.concatenate(out)
         band += 1
@@ -117,9 +123,10 @@ def _sketched(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             sets = [s for _, s in _shingle_sets(batch.column(1), words)]
             parity = np.array([np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1) for s in sets])
             bits = parity.reshape(len(sets), 32).view(np.int64)
+            wide = [np.packbits((np.bincount((s & np.uint64(_WIDE - 1)).astype(np.int64), minlength=_WIDE) & 1).astype(bool)).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), *(pa.array(bits[:, i].copy()) for i in range(4))],
-                names=["node", "shingles", *_SKETCH],
+                [batch.column(0), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64())), *(pa.array(bits[:, i].copy()) for i in range(4))],
+                names=["node", "shingles", "wide", *_SKETCH],
             )
 
     return scan
@@ -127,10 +134,17 @@ def _sketched(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity, compared in whole numbers."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    side = lambda node, what, name: sets.select(F.col("node").alias(node), F.col(what).alias(name), F.col("size").alias(f"{name}_size"))
+    differ = F.expr("aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (n, m) -> n + m)")
+    near = pairs.join(side("a", "wide", "x"), "a").join(side("b", "wide", "y"), "b")
+    near = stored(near.where((100 + percent) * differ <= (100 - percent) * (F.col("x_size") + F.col("y_size"))).select("a", "b"), "near-pairs")
     both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
+    return (
+        near.join(side("a", "shingles", "x"), "a")
+        .join(side("b", "shingles", "y"), "b")
+        .where(100 * both >= percent * (F.col("x_size") + F.col("y_size") - both))
+        .select("a", "b")
+    )
 
 
 def _may_be_similar(percent: int) -> str:
@@ -168,9 +182,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     wanted = known.groupBy("node").agg(F.min("doc").alias("doc"), F.first("size").alias("size")).join(weights, "node")
     wanted = stored(wanted, "candidates")
     bodies = keyed.join(broadcast_if_small(wanted.select("doc", "node"), 1_000_000), "doc").select("node", "body")
-    sketches = bodies.mapInArrow(_sketched(words), "node long, shingles array<long>, p0 long, p1 long, p2 long, p3 long")
+    sketches = bodies.mapInArrow(_sketched(words), "node long, shingles array<long>, wide array<long>, p0 long, p1 long, p2 long, p3 long")
     sets = stored(wanted.join(sketches, "node"), "candidate-sets")
-    facts = sets.drop("shingles", "doc")
+    facts = sets.drop("shingles", "wide", "doc")
 
     rows = stored(shared.join(facts, "node"), "signature-rows")
     hubs = rows.groupBy("signature").agg(F.max(F.struct("weight", "node", "size", *_SKETCH)).alias("r"))
