@@ -5,10 +5,10 @@ same instant, those earlier in one fixed order. A single window partitioned by
 account would put a hot account (a shared kiosk holding a large share of all
 rows) into one task, and AQE does not split window partitions. Instead the rows
 are cut into blocks: (account, instant, sub-block), where an instant with many
-rows is hashed into enough sub-blocks to keep each one small. Block totals are a
+rows is cut into enough sub-blocks to keep each one small. Block totals are a
 small aggregate; a window over that aggregate gives each block's offset, and a
 window inside each block gives the rest. The result equals one running window
-ordered by (time, sub-block, tiebreak).
+ordered by (time, row hash, tiebreak), whatever the size of the blocks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from offerlens.functions.columns import guarded_ratio, positive_guarded_ratio
 from offerlens.schemas import PROCESSED_COLUMNS
 
 DEFAULT_BLOCK_ROWS = 1_000_000
+HASH_RANGE = 1 << 30
 
 # Order of an account's rows at one instant: by every content column of the interim
 # table, so rows tied in all of them are identical apart from ``index`` and any order
@@ -62,8 +63,11 @@ def prior_history(
         .select(key, order, F.greatest(F.lit(1), F.ceil(F.col("_inst_rows") / F.lit(max_block_rows))).alias("_nsub"))
     )
     rows = df.join(inst, [key, order], "inner")
-    row_hash = F.xxhash64(*[F.col(c) for c in tiebreak])
-    rows = rows.withColumn("_sub", F.pmod(row_hash, F.col("_nsub")).cast("long")).drop("_nsub")
+    # Sub-blocks are ranges of the row hash, so the order among tied rows is the same for
+    # any number of them; dealing the rows out by sub-block keeps a hot instant off one task.
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(HASH_RANGE))
+    rows = rows.withColumn("_at", spread).withColumn("_sub", F.floor(F.col("_at") * F.col("_nsub") / F.lit(HASH_RANGE)))
+    rows = rows.drop("_nsub").repartition(key, order, "_sub")
 
     blocks = rows.groupBy(key, order, "_sub").agg(
         F.count(F.lit(1)).alias("_b_n"),
@@ -80,7 +84,7 @@ def prior_history(
         F.coalesce(F.sum("_b_conv").over(before), F.lit(0)).alias("_o_conv"),
     )
 
-    within = Window.partitionBy(key, order, "_sub").orderBy(*tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(key, order, "_sub").orderBy("_at", *tiebreak).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns(
         {
             "_w_n": F.count(F.lit(1)).over(within),
@@ -95,7 +99,7 @@ def prior_history(
             "amount_cumulative": (F.col("_o_amt") + F.col("_w_amt")).cast("double"),
             "n_conversions_so_far": (F.col("_o_conv") + F.col("_w_conv")).cast("long"),
         }
-    ).drop("_sub", "_o_n", "_o_amt", "_o_conv", "_w_n", "_w_amt", "_w_conv")
+    ).drop("_sub", "_at", "_o_n", "_o_amt", "_o_conv", "_w_n", "_w_amt", "_w_conv")
 
 
 def ratio_features(

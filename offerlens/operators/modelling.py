@@ -14,6 +14,7 @@ import random
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from offerlens.operators.encoding import assembled_names, encoder_pipeline
-from offerlens.operators.evaluation import roc_auc
+from offerlens.operators.evaluation import roc_auc, roc_auc_by
 from offerlens.operators.sampling import class_counts, undersample
 
 LABEL = "target_converted"
@@ -47,6 +48,21 @@ def null_free(cols: Sequence[str]):
     return cond
 
 
+def complete(df: DataFrame, cols: Sequence[str], on_null: str = "fill") -> DataFrame:
+    """Settle nulls (and NaNs) in the features ``cols``, so that every row can be fitted and scored.
+
+    ``on_null="fill"`` puts 0 in their place; ``"fail"`` stops the job with the column's name.
+    """
+    if on_null not in ("fill", "fail"):
+        raise ValueError(f"on_null is 'fill' or 'fail', not {on_null!r}")
+
+    def settled(c: str):
+        other = F.lit(0.0) if on_null == "fill" else F.raise_error(F.lit(f"null in feature {c}")).cast("double")
+        return F.when(null_free([c]), F.col(c)).otherwise(other.cast(df.schema[c].dataType))
+
+    return df.withColumns({c: settled(c) for c in cols})
+
+
 def require_columns(df: DataFrame, cols: Sequence[str]) -> None:
     missing = [c for c in cols if c not in df.columns]
     if missing:
@@ -76,7 +92,7 @@ def importance_ranking(
     a null in a candidate are left out of the fit.
     """
     require_columns(train, list(candidates) + [label])
-    rows = train.filter(null_free(candidates)).select(*candidates, F.col(label).cast("double").alias(label))
+    rows = complete(train, candidates).select(*candidates, F.col(label).cast("double").alias(label))
     assembler = VectorAssembler(inputCols=list(candidates), outputCol=FEATURES, handleInvalid="error")
     forest = RandomForestClassifier(
         featuresCol=FEATURES,
@@ -259,26 +275,44 @@ class SearchSpace:
     step_size: tuple[float, float] = (0.01, 0.3)
 
 
-def propose(space: SearchSpace, rng: random.Random, history: list[tuple[GbtParams, float | None]], n_random: int) -> GbtParams:
-    """Next trial: uniform at random for the first ``n_random`` trials, then a seeded
-    perturbation of one of the best trials so far (a simple exploit-and-explore search)."""
-    done = [(p, a) for p, a in history if a is not None]
-    if len(history) < n_random or not done or rng.random() < 0.25:
-        return GbtParams(
-            max_depth=rng.randint(*space.max_depth),
-            max_iter=rng.randint(*space.max_iter),
-            step_size=rng.uniform(*space.step_size),
-        )
-    done.sort(key=lambda t: -t[1])
-    base = done[rng.randrange(min(3, len(done)))][0]
-    lo_d, hi_d = space.max_depth
-    lo_i, hi_i = space.max_iter
-    lo_s, hi_s = space.step_size
-    return GbtParams(
-        max_depth=min(hi_d, max(lo_d, base.max_depth + rng.choice((-1, 0, 0, 1)))),
-        max_iter=min(hi_i, max(lo_i, base.max_iter + rng.randint(-8, 8))),
-        step_size=min(hi_s, max(lo_s, base.step_size * rng.uniform(0.7, 1.4))),
-    )
+def propose(space: SearchSpace, rng: random.Random, done: list[tuple[GbtParams, float]], explore: bool, size: int) -> list[GbtParams]:
+    """``size`` trials of one depth and step that differ in their number of trees.
+
+    Depth and step are uniform draws while ``explore`` holds, later mostly small steps away from one of
+    the three best finished trials.
+    """
+    (lo_d, hi_d), (lo_s, hi_s), (lo_i, hi_i) = space.max_depth, space.step_size, space.max_iter
+    if explore or not done or rng.random() < 0.25:
+        depth, step = rng.randint(lo_d, hi_d), rng.uniform(lo_s, hi_s)
+    else:
+        base = rng.choice(sorted(done, key=lambda t: -t[1])[:3])[0]
+        depth = min(hi_d, max(lo_d, base.max_depth + rng.choice((-1, 0, 0, 1))))
+        step = min(hi_s, max(lo_s, base.step_size * rng.uniform(0.7, 1.4)))
+    trees = rng.sample(range(lo_i, hi_i + 1), min(size, hi_i - lo_i + 1))
+    return [GbtParams(max_depth=depth, max_iter=n, step_size=step) for n in (trees * size)[:size]]
+
+
+def first_trees(model, n: int):
+    """The boosted-tree model made of the first ``n`` trees: what fitting ``n`` rounds would give."""
+    from pyspark.ml.classification import GBTClassificationModel
+
+    java = model._java_obj
+    spark = java.getClass().getClassLoader()  # the loader that holds Spark's classes
+    kind = spark.loadClass("org.apache.spark.ml.regression.DecisionTreeRegressionModel")
+    jvm, gateway = _gateway()
+    trees = jvm.java.lang.reflect.Array.newInstance(kind, n)
+    weights = gateway.new_array(jvm.double, n)
+    for i in range(n):
+        jvm.java.lang.reflect.Array.set(trees, i, java.trees()[i])
+        weights[i] = float(model.treeWeights[i])
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(f"{model.uid}_{n}", trees, weights, model.numFeatures)
+    return GBTClassificationModel(cut).setFeaturesCol(FEATURES)
+
+
+def _gateway():
+    from pyspark import SparkContext
+
+    return SparkContext._active_spark_context._jvm, SparkContext._active_spark_context._gateway
 
 
 def tune(
@@ -293,33 +327,35 @@ def tune(
 ) -> list[tuple[int, GbtParams, float | None, str]]:
     """Seeded search over boosted-tree settings; each trial scored by grouped k-fold mean AUC.
 
-    Trials are proposed in rounds of ``batch`` from a seeded generator that sees
-    every finished earlier round, so the sequence of settings is repeatable. The
-    trials of one round run concurrently. Returns (trial, params, mean_auc, state).
+    The trials of one round share depth and step. Boosting adds trees one by one, so the longest of
+    them holds the others: each fold is fitted once per round and scored at every trial's number of
+    trees, all folds in one pass. Returns (trial, params, mean_auc, state); a trial whose folds
+    cannot all be scored is ``failed``. Errors of the fits themselves stop the search.
     """
     rng = random.Random(seed)
-    history: list[tuple[GbtParams, float | None]] = []
+    data = encoded.withColumn(LABEL, F.col(LABEL).cast("double"))
     results: list[tuple[int, GbtParams, float | None, str]] = []
-    n_random = min(n_trials, max(batch, n_trials // 3))
-    trial = 0
-    while trial < n_trials:
-        size = min(batch, n_trials - trial)
-        params = [propose(space, rng, history, n_random) for _ in range(size)]
-
-        def run(p: GbtParams):
-            try:
-                folds = cross_validate(encoded, lambda: gbt(p), k=k, parallelism=k)
-                aucs = [f.auc for f in folds]
-                if any(a is None for a in aucs):
-                    return None, "failed"
-                return sum(aucs) / len(aucs), "complete"
-            except Exception:  # a trial that cannot fit is recorded, not fatal
-                return None, "failed"
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            outcomes = list(pool.map(run, params))
-        for p, (auc, state) in zip(params, outcomes, strict=True):
-            trial += 1
-            history.append((p, auc))
-            results.append((trial, p, auc, state))
+    while len(results) < n_trials:
+        done = [(p, auc) for _, p, auc, _ in results if auc is not None]
+        trials = propose(space, rng, done, len(results) < n_trials // 3, min(batch, n_trials - len(results)))
+        longest = max(trials, key=lambda p: p.max_iter)
+
+        def scored(fold: int) -> DataFrame:
+            model = gbt(longest).fit(data.filter(F.col("fold") != fold))
+            rows = data.filter(F.col("fold") == fold)
+            for i, p in enumerate(trials):
+                cut = first_trees(model, min(p.max_iter, model.getNumTrees))
+                rows = cut.setProbabilityCol(f"p{i}").setRawPredictionCol("").setPredictionCol("").transform(rows)
+            scores = [F.struct(F.lit(i).alias("trial"), vector_to_array(F.col(f"p{i}"))[1].alias("score")) for i in range(len(trials))]
+            label = F.col(LABEL).cast("int").alias("label")
+            return rows.select(label, F.lit(fold).alias("fold"), F.inline(F.array(*scores)))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+            folds = list(pool.map(scored, range(k)))
+        aucs: dict[int, list[float | None]] = {i: [] for i in range(len(trials))}
+        for r in roc_auc_by(reduce(DataFrame.unionAll, folds), ["trial", "fold"]).collect():
+            aucs[r.trial].append(r.auc)
+        for i, p in enumerate(trials):
+            whole = len(aucs[i]) == k and None not in aucs[i]
+            results.append((len(results) + 1, p, sum(aucs[i]) / k if whole else None, "complete" if whole else "failed"))
     return results

@@ -86,9 +86,9 @@ def global_rank(
     max_block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Rank every row 1..n ascending in ``order_col``; rows with equal values take
-    consecutive ranks after all smaller values, in ``tiebreak`` order within a block.
+    consecutive ranks after all smaller values, in the order of their ``tiebreak`` hash.
 
-    A value held by many rows is hashed into several blocks so no task ranks more
+    A value held by many rows is cut into several ranges of that hash so no task ranks more
     than about ``max_block_rows`` rows. Adds ``rank_name`` and ``n_total``.
     """
     per_value = df.groupBy(order_col).agg(F.count(F.lit(1)).alias("_vn"))
@@ -96,12 +96,14 @@ def global_rank(
         order_col, F.greatest(F.lit(1), F.ceil(F.col("_vn") / F.lit(max_block_rows))).cast("long").alias("_nsub")
     )
     rows = df.join(per_value, order_col)
-    rows = rows.withColumn("_sub", F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.col("_nsub"))).drop("_nsub")
+    rows = rows.withColumn("_at", F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(1 << 30)))
+    rows = rows.withColumn("_sub", F.floor(F.col("_at") * F.col("_nsub") / F.lit(1 << 30))).drop("_nsub")
+    rows = rows.repartition(order_col, "_sub")
     blocks = rows.groupBy(order_col, "_sub").agg(F.count(F.lit(1)).alias("_n"))
     blocks = prefix_sums(blocks.withColumn("_ord", F.col(order_col)), ["_ord", "_sub"], ["_n"]).drop("_ord")
-    within = Window.partitionBy(order_col, "_sub").orderBy(*tiebreak)
+    within = Window.partitionBy(order_col, "_sub").orderBy("_at", *tiebreak)
     rows = rows.withColumn("_rn", F.row_number().over(within))
     out = rows.join(blocks, [order_col, "_sub"])
     return out.withColumn(rank_name, (F.col("_n_before") + F.col("_rn")).cast("long")).withColumnRenamed(
         "_n_total", "n_total"
-    ).drop("_sub", "_rn", "_n", "_n_before")
+    ).drop("_sub", "_at", "_rn", "_n", "_n_before")

@@ -51,14 +51,15 @@ def bad_registration_dates(profiles: DataFrame, col: str = "registered_on") -> D
 def orphan_purchases(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per account with purchases but no profile: purchases, spend and activity span."""
     pur = dedup_rows(events).filter(F.col("event") == TAG_PURCHASE)
-    ids = profiles.select(F.col("id").alias("account_id")).distinct()
-    orphans = pur.join(ids, "account_id", "left_anti")
-    return orphans.groupBy("account_id").agg(
+    # Totals first: a hot account reaches the join as one row.
+    totals = pur.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_purchases"),
         F.sum(F.col("value").getField("amount")).alias("total_amount"),
         F.min("time_since_test_start").alias("first_time"),
         F.max("time_since_test_start").alias("last_time"),
     )
+    ids = profiles.select(F.col("id").alias("account_id")).distinct()
+    return totals.join(ids, "account_id", "left_anti")
 
 
 def profile_conflicts(profiles: DataFrame) -> DataFrame:

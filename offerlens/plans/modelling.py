@@ -17,11 +17,9 @@ An artifact is written to a staging folder and published with one rename, so a
 lost executor or a second run never leaves a half-written artifact behind, and a
 later job (scoring, reports) reads what an earlier one produced.
 
-Rows with a null in a modelled feature (a purchase without an amount, a
-completion of an uncatalogued offer, an unparseable registration date) cannot be
-encoded. The encoder itself fails on such a null; the jobs here fit and score
-only complete rows, write the others to a ``quarantine`` table beside the
-encoded rows, and report them with a null probability when scoring.
+Some rows have a null in a modelled feature: a purchase without an amount, a completion
+of an uncatalogued offer. Every row is fitted and scored all the same, with 0 in
+the place of such nulls; ``ml.complete`` has a mode that fails on them instead.
 """
 
 from __future__ import annotations
@@ -43,7 +41,7 @@ from offerlens.operators.encoding import numeric_candidates
 from offerlens.operators.history import build_features
 from offerlens.operators.sampling import assign_folds, split_accounts, undersample
 from offerlens.plans.stages import Sources, build_processed_table, interim_rows
-from offerlens.schemas import ENGINEERED_FEATURES, PROCESSED_COLUMNS
+from offerlens.schemas import ENGINEERED_FEATURES
 from offerlens.session import input_fingerprint, path_exists, publish, read_text, store_dir, write_text
 from offerlens.sources import read_stage, source_path, write_stage
 
@@ -68,9 +66,9 @@ FINAL_PARAMS = ml.GbtParams(max_depth=6, max_iter=42, step_size=0.167304, max_bi
 TUNING_TRIALS = 30
 TUNING_SEED = 42
 
-# Columns that identify a processed row by content; ``index`` is excluded because its
-# values depend on partitioning. Processed rows are distinct in these columns.
-ROW_CONTENT = tuple(c for c in PROCESSED_COLUMNS if c != "index")
+# Columns that identify a processed row exactly: an account's rows are numbered by its history.
+# Sums and ratios would not do, as their last digits depend on the order of addition.
+ROW_IDENTITY = ("account_id", "n_transactions_so_far")
 ROW_KEY = ("account_id", "time_since_test_start", "amount")
 LABEL = ml.LABEL
 
@@ -80,7 +78,8 @@ LABEL = ml.LABEL
 
 def artifact_root(spark: SparkSession, tables_dir: str) -> str:
     key = input_fingerprint(
-        spark, [source_path(tables_dir, t) for t in MODEL_SOURCES], ARTIFACT_VERSION, SPLIT_SEED, TRAIN_FRACTION
+        spark, [source_path(tables_dir, t) for t in MODEL_SOURCES], ARTIFACT_VERSION, SPLIT_SEED, TRAIN_FRACTION,
+        RANKINGS, FINAL_PARAMS, TUNING_TRIALS, TUNING_SEED, N_FOLDS, SAMPLE_SEED,
     )
     return store_dir(spark, "artifacts", key)
 
@@ -104,6 +103,9 @@ def model_tables(spark: SparkSession, tables_dir: str) -> str:
         accounts = split_accounts(processed, TRAIN_FRACTION, SPLIT_SEED)
         write_stage(accounts, f"{out}/accounts")
         accounts = read_stage(spark, f"{out}/accounts")
+        both = accounts.groupBy("account_id").agg(F.count_distinct("split").alias("n")).filter("n > 1")
+        if not both.isEmpty():
+            raise ValueError("the split puts some accounts into both the train and the test set")
         for side in ("train", "test"):
             ids = accounts.filter(F.col("split") == side).select("account_id")
             write_stage(processed.join(ids, "account_id", "left_semi"), f"{out}/{side}")
@@ -147,19 +149,17 @@ def kept_features(spark: SparkSession, tables_dir: str, variant: str = "selectio
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    return ml.with_row_key(df, ROW_CONTENT)
+    return ml.with_row_key(df, ROW_IDENTITY)
 
 
 def encoded_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Publish the fitted encoder, the encoded complete train rows and the incomplete ones."""
+    """Publish the fitted encoder, and the encoded train rows."""
     final = f"{artifact_root(spark, tables_dir)}/encoding"
 
     def build(out: str) -> None:
         features = kept_features(spark, tables_dir)
         train = train_rows(spark, tables_dir)
-        complete = ml.null_free(features)
-        write_stage(train.filter(~complete), f"{out}/quarantine")
-        rows = train.filter(complete)
+        rows = ml.complete(train, features)
         encoder = ml.encode(rows, features)
         encoder.save(f"{out}/encoder")
         write_text(spark, f"{out}/features.txt", "\n".join(ml.model_feature_names(encoder)))
@@ -173,12 +173,12 @@ def encoded_dir(spark: SparkSession, tables_dir: str) -> str:
 
 
 def final_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Publish the final encoder-plus-boosted-trees pipeline, fitted on all complete train rows."""
+    """Publish the final encoder-plus-boosted-trees pipeline, fitted on all train rows."""
     final = f"{artifact_root(spark, tables_dir)}/final_model"
 
     def build(out: str) -> None:
         features = kept_features(spark, tables_dir)
-        rows = train_rows(spark, tables_dir).filter(ml.null_free(features))
+        rows = ml.complete(train_rows(spark, tables_dir), features)
         ml.fit_scoring_model(rows, features, FINAL_PARAMS).save(f"{out}/model")
 
     return _materialise(spark, final, build)
@@ -188,16 +188,15 @@ def final_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return PipelineModel.load(f"{final_model_dir(spark, tables_dir)}/model")
 
 
-def score_rows(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Score complete rows; rows with a null in a model feature come back with null scores."""
+def score_rows(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...], on_null: str = "fill") -> DataFrame:
+    """Score every row; nulls in the model's features are settled as in :func:`ml.complete`.
+
+    The ``keep`` columns come back as they were.
+    """
     features = ml.model_feature_names(model)
     ml.require_columns(rows, features)
-    complete = ml.null_free(features)
-    scored = ml.score(model, rows.filter(complete), keep)
-    unscored = rows.filter(~complete).select(
-        *keep, F.lit(None).cast("float").alias("prob_1"), F.lit(None).cast("double").alias("prediction")
-    )
-    return scored.unionByName(unscored)
+    scored = ml.score(model, ml.complete(rows.withColumn("_kept", F.struct(*keep)), features, on_null), ("_kept",))
+    return scored.select(*[F.col("_kept").getField(c).alias(c) for c in keep], "prob_1", "prediction")
 
 
 # ------------------------------------------------------------------ split, folds, sampling
@@ -292,7 +291,7 @@ def select_features_for_artifacts(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def encode_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The kept features of every complete train row as one double array, with the label."""
+    """The kept features of every train row as one double array, with the label."""
     return read_stage(spark, f"{encoded_dir(spark, tables_dir)}/encoded")
 
 
@@ -300,9 +299,9 @@ def encode_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cv_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete train rows as (features vector, label, fold, row key), cached for many fits."""
+    """Train rows as (features vector, label, fold, row key), cached for many fits."""
     features = kept_features(spark, tables_dir)
-    rows = _train_with_folds(spark, tables_dir).filter(ml.null_free(features))
+    rows = ml.complete(_train_with_folds(spark, tables_dir), features)
     encoder = PipelineModel.load(f"{encoded_dir(spark, tables_dir)}/encoder")
     enc = encoder.transform(rows).select(ml.FEATURES, F.col(LABEL).cast("double").alias(LABEL), "fold", "_row_key")
     return ml.cached(enc)
@@ -347,14 +346,14 @@ def group_cross_validate_gbt(
     max_depth: int = 5,
     max_iter: int = 20,
     step_size: float = 0.1,
-    undersample_fit: bool = False,
+    undersample: bool = False,
 ) -> DataFrame:
     """Per-fold AUC of boosted trees with one setting, and the mean over folds (fold null)."""
     data = _cv_frame(spark, tables_dir)
     params = ml.GbtParams(max_depth=max_depth, max_iter=max_iter, step_size=step_size, seed=96)
     try:
         folds = ml.cross_validate(
-            data, lambda: ml.gbt(params), k=N_FOLDS, undersample_fit=undersample_fit, sample_seed=SAMPLE_SEED
+            data, lambda: ml.gbt(params), k=N_FOLDS, undersample_fit=undersample, sample_seed=SAMPLE_SEED
         )
     finally:
         data.unpersist()

@@ -268,14 +268,41 @@ def test_reloaded_model_scores_identically(spark):
 def test_tuning_trials_stay_in_range():
     space = ml.SearchSpace()
     rng = random.Random(3)
-    history_ = []
+    done = []
     for i in range(40):
-        p = ml.propose(space, rng, history_, n_random=5)
-        assert space.max_depth[0] <= p.max_depth <= space.max_depth[1]
-        assert space.max_iter[0] <= p.max_iter <= space.max_iter[1]
-        assert space.step_size[0] <= p.step_size <= space.step_size[1]
-        history_.append((p, rng.random()))
-
+        trials = ml.propose(space, rng, done, explore=i < 5, size=5)
+        assert len({(p.max_depth, p.step_size) for p in trials}) == 1 and len({p.max_iter for p in trials}) == 5
+        for p in trials:
+            assert space.max_depth[0] <= p.max_depth <= space.max_depth[1]
+            assert space.max_iter[0] <= p.max_iter <= space.max_iter[1]
+            assert space.step_size[0] <= p.step_size <= space.step_size[1]
+            done.append((p, rng.random()))
+
+
+def test_first_trees_equal_a_shorter_fit(spark):
+    data = _planted(spark)
+    rows = ml.encode(data, ["signal", "noise"]).transform(data).withColumn("target_converted", F.col("target_converted").cast("double"))
+    short, long = (ml.gbt(ml.GbtParams(max_depth=3, max_iter=n)).fit(rows) for n in (3, 8))
+    scores = lambda m: [r.probability for r in m.transform(rows).orderBy("account_id", "time_since_test_start", "signal", "noise").collect()]
+    assert scores(ml.first_trees(long, 3)) == scores(short)
+
+
+def test_null_features_are_filled_or_named(spark):
+    rows = spark.createDataFrame([(1.0, 2), (None, 3), (float("nan"), None)], "a double, b int")
+    assert [tuple(r) for r in ml.complete(rows, ["a", "b"]).collect()] == [(1.0, 2), (0.0, 3), (0.0, 0)]
+    with pytest.raises(Exception, match="null in feature a"):
+        ml.complete(rows, ["a", "b"], on_null="fail").collect()
+
+
+def test_history_is_the_same_for_any_block_size(spark, small):
+    rows = stages.interim_rows(spark, small).drop("index")
+    columns = ["account_id", "time_since_test_start", "amount", "n_transactions_so_far", "n_conversions_so_far"]
+    results = []
+    for size in (1, 2, 1_000_000):
+        done = history.prior_history(rows, max_block_rows=size)
+        assert "REPARTITION_BY_COL" in done._jdf.queryExecution().executedPlan().toString()
+        results.append(sorted(done.select(*columns).collect(), key=str))
+    assert results[0] == results[1] == results[2]
 
 # ------------------------------------------------------------------ plans
 
