@@ -51,7 +51,7 @@ def test_global_rank_equals_sorted_order_with_hot_values(spark, pairs):
         n_v = sum(1 for x, _ in pairs if x == v)
         assert value_start[v] <= got[k] < value_start[v] + n_v
     assert sorted(got.values()) == list(range(1, len(pairs) + 1))
-    assert ranks == {k: i + 1 for i, (_, k) in enumerate(by_value)}
+    assert ranks == got  # one order among equal values, whatever the block size
 
 
 @settings(max_examples=15, deadline=None)
