@@ -74,7 +74,7 @@ class Pieces:
         self.pairs = np.array(sorted(joins), np.int64)
         self.pair_rank = np.array([joins[k] for k in self.pairs.tolist()], np.int64)
         letters = sorted({c for p, _ in usable for c in p})
-        self.symbol = np.zeros(0x110000, np.uint64)
+        self.symbol = np.zeros(0x110000, np.uint16)
         self.symbol[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         self.bits = len(letters).bit_length()
         self.per_key = 63 // self.bits
@@ -177,7 +177,7 @@ class Pieces:
         points = np.frombuffer("".join(f"\0{SPACE}{w}" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
         lengths = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
         heads = np.cumsum(lengths) - lengths
-        symbols = self.symbol[points].copy()
+        symbols = self.symbol[points].astype(np.uint64)
         symbols[heads] = 0
         starts, pieces = self._occurrences(symbols)
         ends = starts + self.length[pieces]
@@ -271,9 +271,8 @@ def _byte_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         row = stop
 
 
-def _encoder(pieces: list, text: int, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encoder(vocabulary: Pieces, text: int, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Pieces(pieces)
         for batch in batches:
             for a, b in _byte_slices(batch.column(text)):
                 part = batch.slice(a, b - a)
@@ -284,9 +283,8 @@ def _encoder(pieces: list, text: int, names: list[str]) -> Callable[[Iterator[pa
     return scan
 
 
-def _decoder(pieces: list, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _decoder(vocabulary: Pieces, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Pieces(pieces)
         for batch in batches:
             lists = batch.column(batch.num_columns - 1)
             texts = [None if x is None else vocabulary.decode(x.to_numpy(zero_copy_only=False)) for x in (s.values for s in lists)]
@@ -306,20 +304,20 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
     ``TOKENIZER_DIR`` names); executors need no copy. Null and empty texts have an empty array. An
     input column named ``out_col`` is replaced.
     """
-    pieces = read_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    vocabulary = Pieces(read_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)))
     kept = _beside(docs, out_col)
     rows = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).alias("\0text"))
     schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema.add(out_col, ArrayType(IntegerType()))
-    return rows.mapInArrow(_encoder(pieces, len(kept), schema.names), schema)
+    return rows.mapInArrow(_encoder(vocabulary, len(kept), schema.names), schema)
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None, pieces_col: str = "pieces", out_col: str = "decoded") -> DataFrame:
     """Add the text that an array of piece ids stands for; a null array gives null."""
-    pieces = read_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    vocabulary = Pieces(read_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)))
     kept = _beside(encoded, out_col)
     rows = encoded.select(*(F.col(f"`{c}`") for c in kept), F.col(pieces_col).alias("\0pieces"))
     schema = encoded.select(*(F.col(f"`{c}`") for c in kept)).schema.add(out_col, "string")
-    return rows.mapInArrow(_decoder(pieces, schema.names), schema)
+    return rows.mapInArrow(_decoder(vocabulary, schema.names), schema)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
