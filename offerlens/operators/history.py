@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import guarded_ratio, positive_guarded_ratio
-from offerlens.schemas import PROCESSED_COLUMNS
+from offerlens.operators.ordering import prefix_sums
+from offerlens.schemas import ENGINEERED_FEATURES, PROCESSED_COLUMNS
 
 DEFAULT_BLOCK_ROWS = 1_000_000
 HASH_RANGE = 1 << 30
@@ -132,6 +133,28 @@ def build_features(df: DataFrame, tiebreak: Sequence[str] = INSTANT_ORDER, max_b
     return ratio_features(hist).select(*PROCESSED_COLUMNS)
 
 
+def outcome_free_features(df: DataFrame, key: str = "account_id", time: str = "time_since_test_start") -> DataFrame:
+    """Processed rows with features that know nothing of the row's own outcome.
+
+    The row's ``real_amount`` becomes the plain ``amount``, and its history covers only the
+    account's rows at strictly earlier times.
+    """
+    instants = df.groupBy(key, time).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum("real_amount"), F.lit(0.0)).alias("_amount"),
+        F.coalesce(F.sum("target_converted"), F.lit(0)).alias("_converted"),
+    )
+    earlier = prefix_sums(instants, [time], ["_n", "_amount", "_converted"], partition_cols=[key]).select(
+        key,
+        time,
+        F.col("_n_before").cast("long").alias("n_transactions_so_far"),
+        F.col("_amount_before").cast("double").alias("amount_cumulative"),
+        F.col("_converted_before").cast("long").alias("n_conversions_so_far"),
+    )
+    rows = df.drop(*ENGINEERED_FEATURES).withColumn("real_amount", F.col("amount"))
+    return ratio_features(rows.join(earlier, [key, time])).select(*PROCESSED_COLUMNS)
+
+
 class BuildFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Pipeline stage wrapping :func:`build_features`; its parameters survive save and load."""
 

@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -24,8 +24,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.storagelevel import StorageLevel
 
 from offerlens.operators.encoding import assembled_names, encoder_pipeline
@@ -52,6 +55,7 @@ def complete(df: DataFrame, cols: Sequence[str], on_null: str = "fill") -> DataF
     """Settle nulls (and NaNs) in the features ``cols``, so that every row can be fitted and scored.
 
     ``on_null="fill"`` puts 0 in their place; ``"fail"`` stops the job with the column's name.
+    Text features stay as they are, as their indexer has a place for nulls.
     """
     if on_null not in ("fill", "fail"):
         raise ValueError(f"on_null is 'fill' or 'fail', not {on_null!r}")
@@ -60,7 +64,24 @@ def complete(df: DataFrame, cols: Sequence[str], on_null: str = "fill") -> DataF
         other = F.lit(0.0) if on_null == "fill" else F.raise_error(F.lit(f"null in feature {c}")).cast("double")
         return F.when(null_free([c]), F.col(c)).otherwise(other.cast(df.schema[c].dataType))
 
-    return df.withColumns({c: settled(c) for c in cols})
+    return df.withColumns({c: settled(c) for c in cols if not isinstance(df.schema[c].dataType, StringType)})
+
+
+class FillNulls(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage that adds a copy of each numeric feature with 0 in the place of nulls and NaNs."""
+
+    features = Param(Params._dummy(), "features", "numeric columns to copy", TypeConverters.toListString)
+
+    def __init__(self, features: Sequence[str] = ()):
+        super().__init__()
+        self._set(features=list(features))
+
+    def output_names(self) -> list[str]:
+        return [f"{c}_filled" for c in self.getOrDefault(self.features)]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        cols = self.getOrDefault(self.features)
+        return dataset.withColumns({new: F.when(null_free([c]), F.col(c)).otherwise(0) for c, new in zip(cols, self.output_names())})
 
 
 def require_columns(df: DataFrame, cols: Sequence[str]) -> None:

@@ -84,7 +84,7 @@ def artifact_root(spark: SparkSession, tables_dir: str) -> str:
     return store_dir(spark, "artifacts", key)
 
 
-def _materialise(spark: SparkSession, final: str, build) -> str:
+def materialise(spark: SparkSession, final: str, build) -> str:
     """Run ``build(staging_dir)`` unless ``final`` is already published, then publish it."""
     if path_exists(spark, f"{final}/_DONE"):
         return final
@@ -110,7 +110,7 @@ def model_tables(spark: SparkSession, tables_dir: str) -> str:
             ids = accounts.filter(F.col("split") == side).select("account_id")
             write_stage(processed.join(ids, "account_id", "left_semi"), f"{out}/{side}")
 
-    return _materialise(spark, final, build)
+    return materialise(spark, final, build)
 
 
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def ranking_dir(spark: SparkSession, tables_dir: str, variant: str) -> str:
         write_text(spark, f"{out}/kept.txt", "\n".join(r.feature for r in rows if r.selected))
         write_text(spark, f"{out}/rejected.txt", "\n".join(r.feature for r in rows if not r.selected))
 
-    return _materialise(spark, final, build)
+    return materialise(spark, final, build)
 
 
 def kept_features(spark: SparkSession, tables_dir: str, variant: str = "selection") -> list[str]:
@@ -169,7 +169,7 @@ def encoded_dir(spark: SparkSession, tables_dir: str) -> str:
             f"{out}/encoded",
         )
 
-    return _materialise(spark, final, build)
+    return materialise(spark, final, build)
 
 
 def final_model_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -181,7 +181,7 @@ def final_model_dir(spark: SparkSession, tables_dir: str) -> str:
         rows = ml.complete(train_rows(spark, tables_dir), features)
         ml.fit_scoring_model(rows, features, FINAL_PARAMS).save(f"{out}/model")
 
-    return _materialise(spark, final, build)
+    return materialise(spark, final, build)
 
 
 def final_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
@@ -390,7 +390,7 @@ def tuning_dir(spark: SparkSession, tables_dir: str) -> str:
                 json.dumps({"maxDepth": p.max_depth, "maxIter": p.max_iter, "stepSize": p.step_size}),
             )
 
-    return _materialise(spark, final, build)
+    return materialise(spark, final, build)
 
 
 def tune_gbt_cv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,25 +82,29 @@ KNOWN_TAGS = (TAG_RECEIVED, TAG_VIEWED, TAG_PURCHASE, TAG_COMPLETED)
 # Channels an offer can be sent through; one 0/1 flag column each.
 CHANNELS = ("web", "email", "mobile", "social")
 
-# Column names of the interim (labelled purchase) table, in order.
-INTERIM_COLUMNS = (
-    "account_id",
-    "time_since_test_start",
-    "amount",
-    "max_discount",
-    "completed_offer_types",
-    "real_amount",
-    "target_converted",
-    "age",
-    "credit_card_limit",
-    "gender",
-    "registered_on",
-    "reg_day",
-    "reg_month",
-    "reg_year",
-    "index",
+INTERIM = T.StructType(
+    [
+        T.StructField("account_id", T.StringType()),
+        T.StructField("time_since_test_start", T.DoubleType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("max_discount", T.LongType()),
+        T.StructField("completed_offer_types", T.StringType()),
+        T.StructField("real_amount", T.DoubleType()),
+        T.StructField("target_converted", T.IntegerType()),
+        T.StructField("age", T.LongType()),
+        T.StructField("credit_card_limit", T.DoubleType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("registered_on", T.DateType()),
+        T.StructField("reg_day", T.IntegerType()),
+        T.StructField("reg_month", T.IntegerType()),
+        T.StructField("reg_year", T.IntegerType()),
+        T.StructField("index", T.LongType()),
+    ]
 )
 
+# Column names of the interim (labelled purchase) table, in order.
+INTERIM_COLUMNS = tuple(INTERIM.names)
+
 # The seven history and ratio features the processed table adds, in order.
 ENGINEERED_FEATURES = (
     "real_amount_per_limit",
