@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import band_label
-from offerlens.operators import cleaning, profiling
+from offerlens.operators import cleaning, conversions, profiling
 from offerlens.plans.stages import (
     CLEAN_PROFILES_SQL,
     FLATTEN_EVENT_PAYLOAD_SQL,
@@ -421,16 +421,31 @@ FROM ({INTERIM_TABLE_SQL}) ORDER BY account_id, time_since_test_start, amount NU
 
 
 def account_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per customer: purchases, conversions, spend, conversion rate and activity span."""
-    return interim_rows(spark, tables_dir).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("n_purchases"),
-        F.sum("target_converted").cast("long").alias("n_converted"),
-        (F.sum("target_converted") / F.count(F.lit(1))).alias("conversion_rate"),
-        F.sum("amount").alias("total_amount"),
-        F.sum("real_amount").alias("total_real_amount"),
+    """Per customer: purchases, conversions, spend, conversion rate and activity span.
+
+    Purchases are totalled first, so a hot account reaches the profile join as one row; an
+    account with several profile rows counts each purchase once per row.
+    """
+    s = Sources(spark, tables_dir)
+    totals = conversions.labelled_purchases(s.offers, s.events).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("target_converted").alias("converted"),
+        F.sum("amount").alias("amount"),
+        F.sum("real_amount").alias("real_amount"),
         F.min("time_since_test_start").alias("first_time"),
         F.max("time_since_test_start").alias("last_time"),
     )
+    copies = cleaning.dedup_rows(s.profiles).groupBy(F.col("id").alias("account_id")).agg(F.count(F.lit(1)).alias("copies"))
+    return totals.join(copies, "account_id").select(
+        "account_id",
+        (F.col("n") * F.col("copies")).alias("n_purchases"),
+        (F.col("converted") * F.col("copies")).alias("n_converted"),
+        (F.col("converted") / F.col("n")).alias("conversion_rate"),
+        (F.col("amount") * F.col("copies")).alias("total_amount"),
+        (F.col("real_amount") * F.col("copies")).alias("total_real_amount"),
+        "first_time",
+        "last_time",
+    )
 
 
 ACCOUNT_CONVERSION_SUMMARY_SQL = f"""
