@@ -8,7 +8,7 @@ are cut into blocks: (account, instant, sub-block), where an instant with many
 rows is cut into enough sub-blocks to keep each one small. Block totals are a
 small aggregate; a window over that aggregate gives each block's offset, and a
 window inside each block gives the rest. The result equals one running window
-ordered by (time, row hash, tiebreak), whatever the size of the blocks.
+ordered by (time, scattered amount, tiebreak), whatever the size of the blocks.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from offerlens.operators.ordering import prefix_sums
 from offerlens.schemas import ENGINEERED_FEATURES, PROCESSED_COLUMNS
 
 DEFAULT_BLOCK_ROWS = 1_000_000
-HASH_RANGE = 1 << 30
+# Multiplying by an odd number near the golden ratio of 2^32 scatters neighbouring whole numbers over the range.
+SCATTER = 2654435761
+SCATTER_RANGE = 1 << 30
 
 # Order of an account's rows at one instant: by every content column of the interim
 # table, so rows tied in all of them are identical apart from ``index`` and any order
@@ -56,7 +58,7 @@ def prior_history(
     """Add ``n_transactions_so_far``, ``amount_cumulative`` and ``n_conversions_so_far``.
 
     Counts and sums run over the rows before each row (the current row excluded),
-    nulls skipped, 0 when there are none.
+    nulls skipped, 0 when there are none. The first ``tiebreak`` column is a number.
     """
     inst = (
         df.groupBy(key, order)
@@ -64,10 +66,11 @@ def prior_history(
         .select(key, order, F.greatest(F.lit(1), F.ceil(F.col("_inst_rows") / F.lit(max_block_rows))).alias("_nsub"))
     )
     rows = df.join(inst, [key, order], "inner")
-    # Sub-blocks are ranges of the row hash, so the order among tied rows is the same for
+    # Sub-blocks are ranges of the scattered amount, so the order among tied rows is the same for
     # any number of them; dealing the rows out by sub-block keeps a hot instant off one task.
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(HASH_RANGE))
-    rows = rows.withColumn("_at", spread).withColumn("_sub", F.floor(F.col("_at") * F.col("_nsub") / F.lit(HASH_RANGE)))
+    cents = F.pmod(F.coalesce(F.floor(F.col(tiebreak[0]) * 100), F.lit(0)), F.lit(SCATTER_RANGE))
+    rows = rows.withColumn("_at", F.pmod(cents * F.lit(SCATTER), F.lit(SCATTER_RANGE)))
+    rows = rows.withColumn("_sub", F.floor(F.col("_at") * F.col("_nsub") / F.lit(SCATTER_RANGE)))
     rows = rows.drop("_nsub").repartition(key, order, "_sub")
 
     blocks = rows.groupBy(key, order, "_sub").agg(

@@ -45,7 +45,7 @@ from offerlens.schemas import ENGINEERED_FEATURES
 from offerlens.session import input_fingerprint, path_exists, publish, read_text, store_dir, write_text
 from offerlens.sources import read_stage, source_path, write_stage
 
-ARTIFACT_VERSION = "1"
+ARTIFACT_VERSION = "2"
 MODEL_SOURCES = ("offers", "profiles", "account_events", "feature_roles")
 
 SPLIT_SEED = 96

@@ -214,7 +214,9 @@ WITH h AS (
          coalesce(sum(target_converted) OVER w, 0) AS n_conversions_so_far
   FROM ({INTERIM_TABLE_SQL})
   WINDOW w AS (PARTITION BY account_id
-               ORDER BY time_since_test_start, amount NULLS FIRST, real_amount NULLS FIRST,
+               ORDER BY time_since_test_start,
+                        (coalesce(CAST(floor(amount * 100) AS BIGINT), 0) % 1073741824) * 2654435761 % 1073741824,
+                        amount NULLS FIRST, real_amount NULLS FIRST,
                         target_converted, max_discount NULLS FIRST, completed_offer_types NULLS FIRST,
                         age, credit_card_limit NULLS FIRST, gender NULLS FIRST, registered_on NULLS FIRST
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
