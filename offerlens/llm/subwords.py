@@ -21,13 +21,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from offerlens.llm.tables import read_table
 
 SPACE = "▁"  # stands for a blank inside pieces
 MODEL = "piece_bpe_32k.model"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+GROUP_CHARS = 1 << 18  # distinct words that are matched together; their index takes about 200 bytes a character
 _NEVER = np.int64(1 << 60)
 
 
@@ -174,6 +175,17 @@ class Pieces:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words, each with a blank before it, and where each word's ids begin."""
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        found, sizes, at = [], [], 0
+        while at < len(words):
+            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + GROUP_CHARS, "right")))
+            ids, begins = self._encode_group(words[at:stop])
+            found.append(ids.astype(np.int32))
+            sizes.append(np.diff(begins))
+            at = stop
+        return np.concatenate(found), np.r_[0, np.cumsum(np.concatenate(sizes))]
+
+    def _encode_group(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         points = np.frombuffer("".join(f"\0{SPACE}{w}" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
         lengths = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
         heads = np.cumsum(lengths) - lengths
@@ -238,7 +250,7 @@ class Pieces:
         words = coded.indices.to_numpy()
         sizes = np.diff(begins)[words]
         ends = np.cumsum(sizes)
-        ids = word_ids[np.repeat(begins[words] - (ends - sizes), sizes) + np.arange(ends[-1])].astype(np.int32)
+        ids = word_ids[np.repeat(begins[words] - (ends - sizes), sizes) + np.arange(ends[-1])]
         bounds = np.r_[0, ends][np.r_[0, np.cumsum(counts)]]
         blank = ids == self.runs[1]
         if not (blank[1:] & blank[:-1]).any():
@@ -271,14 +283,20 @@ def _byte_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         row = stop
 
 
-def _encoder(vocabulary: Pieces, text: int, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encoder(vocabulary: Pieces, text: int, names: list[str], check: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Append the piece ids of column ``text`` to the first columns, as many as ``names`` has for them."""
+    kept = len(names) - 1 - check
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in _byte_slices(batch.column(text)):
                 part = batch.slice(a, b - a)
                 ids, bounds = vocabulary.encode(part.column(text))
-                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*(c for i, c in enumerate(part.columns) if i != text), lists], names=names)
+                made = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))]
+                if check:
+                    texts = ((t.as_py() or "").replace(SPACE, " ") for t in part.column(text))
+                    made.append(pa.array([vocabulary.decode(ids[i:j]) == t for i, j, t in zip(bounds[:-1], bounds[1:], texts)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:kept], *made], names=names)
 
     return scan
 
@@ -293,22 +311,28 @@ def _decoder(vocabulary: Pieces, names: list[str]) -> Callable[[Iterator[pa.Reco
     return scan
 
 
-def _beside(df: DataFrame, new: str) -> list[str]:
-    return [c for c in df.columns if c.lower() != new]
+def _beside(df: DataFrame, *new: str) -> list[str]:
+    return [c for c in df.columns if c.lower() not in new]
 
 
-def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "text", out_col: str = "pieces") -> DataFrame:
+def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "text", out_col: str = "pieces", check_col: str | None = None) -> DataFrame:
     """Add the array of piece ids of every whole text, as the model's own library gives them.
 
     ``model`` is a model file the Spark driver can read (default: the 32,000-piece model in the folder that
-    ``TOKENIZER_DIR`` names); executors need no copy. Null and empty texts have an empty array. An
-    input column named ``out_col`` is replaced.
+    ``TOKENIZER_DIR`` names); executors need no copy. Null and empty texts have an empty array.
+    ``check_col``, if given, tells whether decoding the ids gives the text back (a null counts as
+    empty, and the blank sign as a blank). Input columns with the names of new ones are replaced.
     """
     vocabulary = Pieces(read_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)))
-    kept = _beside(docs, out_col)
-    rows = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).alias("\0text"))
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema.add(out_col, ArrayType(IntegerType()))
-    return rows.mapInArrow(_encoder(vocabulary, len(kept), schema.names), schema)
+    kept = docs.select(*(F.col(f"`{c}`") for c in _beside(docs, out_col, check_col)))
+    schema = StructType(list(kept.schema)).add(out_col, ArrayType(IntegerType()))
+    if check_col:
+        schema = schema.add(check_col, "boolean")
+    if text_col in kept.columns:
+        rows, at = kept, kept.columns.index(text_col)
+    else:
+        rows, at = docs.select(*(F.col(f"`{c}`") for c in kept.columns), F.col(text_col).alias("\0text")), len(kept.columns)
+    return rows.mapInArrow(_encoder(vocabulary, at, schema.names, bool(check_col)), schema)
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None, pieces_col: str = "pieces", out_col: str = "decoded") -> DataFrame:
@@ -323,6 +347,5 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, pieces_col: str
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    back = decode_pieces(encode_texts(docs))
-    same = F.translate(F.coalesce("text", F.lit("")), SPACE, " ") == F.col("decoded")
-    return back.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("round_trip"))
+    encoded = encode_texts(docs, check_col="round_trip")
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "round_trip")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from llm import brute
+from offerlens.llm import subwords
 from offerlens.llm.decontaminate import find_benchmark_passages
 from offerlens.llm.languages import document_languages, identify_languages
 from offerlens.llm.quality import document_quality, score_quality
@@ -24,12 +26,21 @@ def test_pieces_equal_the_library_and_decode_back(spark):
     texts += ["".join(draw.choice("aabbeett  \n\tÉß▁.,日🎉0") for _ in range(draw.randint(1, 50))) for _ in range(400)]
     texts += [r[1] for r in brute.sample_rows()]
     docs = spark.createDataFrame([(t, "clash") for t in texts], "text string, Pieces string")
-    for r in decode_pieces(encode_texts(docs)).collect():
-        assert r.pieces == library.encode(r.text or "")
+    for r in decode_pieces(encode_texts(docs, check_col="same")).collect():
+        assert r.pieces == library.encode(r.text or "") and r.same
         assert r.decoded == (r.text or "").replace(SPACE, " ")
     assert encode_texts(docs.limit(0)).count() == 0
 
 
+def test_pieces_do_not_depend_on_how_words_are_grouped(monkeypatch):
+    vocabulary = subwords.Pieces(subwords.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], MODEL)))
+    texts = pa.array([None, "one  two three", "x" * 90, "", "two one déjà vu 日本"])
+    whole, bounds = vocabulary.encode(texts)
+    monkeypatch.setattr(subwords, "GROUP_CHARS", 7)
+    parts, same_bounds = vocabulary.encode(texts)
+    assert parts.tolist() == whole.tolist() and same_bounds.tolist() == bounds.tolist()
+
+
 def test_other_values_match_only_if_they_repeat_alike(spark):
     item = "A clerk named Ann Lee sold 5 pens for 12 usd and then Ann Lee went home"
     docs = [
