@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found even with other numbers, names or units.
 
-Texts become templates: numbers, names and units turn into placeholders of their type. Windows
-of a benchmark item's template are looked up by hash in all documents. A match also needs
+Every window of a benchmark item's words is looked up by hash in all documents, and so is every short item
+as a whole. Besides, texts become templates: numbers, names and units turn into placeholders of their type,
+and windows that are mostly words are looked up as templates too. Such a match also needs
 consistent slots: wherever the item repeats a value, the document must repeat one too, and
 nowhere else. So "Ann has 5 apples and eats 5" matches "Bob has 7 apples and eats 7", but not "... eats 3".
 """
@@ -20,7 +21,7 @@ from offerlens.llm.words import SLICE_BYTES, mix, text_bytes, word_hashes
 from offerlens.session import broadcast_if_small
 
 WINDOW = 10  # words of a template window; a shorter item is one window
-SHORTEST = 6  # words of the shortest item that is looked for
+SHORTEST = 6  # words of the shortest item that is looked for with other values
 FILTER_BITS = 22  # size of the filter that documents are read with, whatever the benchmark's size
 
 #: Units of measure and money that follow a number.
@@ -38,7 +39,6 @@ _PART = np.zeros(256, bool)  # bytes of words; all others separate
 _PART[48:58] = _PART[65:91] = _PART[97:123] = _PART[128:] = True
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?:\n"]] = True
-_FOUND = "template long, slots long, exact long, words int"
 
 
 def _templates(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,8 +73,8 @@ def _templates(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
 
 
 def _windows(of_text: np.ndarray, words: np.ndarray, plain: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Template, slot pattern and plain hash of the ``size`` words from each word on, and which of them lie in
-    one text and are mostly words rather than slots."""
+    """Hashes of the ``size`` words from each word on, as they are and as a template with its slot pattern; which
+    windows lie in one text; and how many slots each has."""
     count = max(0, len(words) - size + 1)
     slot = words <= _UNIT
     # How far back the same value last filled a slot of the same text.
@@ -96,60 +96,65 @@ def _windows(of_text: np.ndarray, words: np.ndarray, plain: np.ndarray, size: in
             slots += np.where(gap <= k, gap, 0).astype(np.uint64) * factor
     filled = np.r_[0, np.cumsum(slot)]
     last = np.repeat(of_text[1:], np.diff(of_text))[:count]
-    good = (np.arange(count) + size <= last) & (2 * (filled[size:][:count] - filled[:count]) <= size)
-    return mix(template), mix(slots), mix(exact), good
+    return mix(exact), mix(mix(template) + slots), np.arange(count) + size <= last, filled[size:][:count] - filled[:count]
 
 
 def _item_windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Windows of the benchmark under the keys that documents may have them by."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, of_text, words, plain in _templates(batch.column(1)):
                 lengths = np.minimum(np.diff(of_text), window)
-                for size in np.unique(lengths[lengths >= min(SHORTEST, window)]).tolist():
-                    *hashes, good = _windows(of_text, words, plain, size)
-                    texts = np.repeat(np.arange(len(lengths)), np.diff(of_text))[: len(good)]
-                    at = np.flatnonzero(good & (lengths[texts] == size))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(texts[at] + first)), *(pa.array(h[at].view(np.int64)) for h in hashes), pa.array(np.full(len(at), size, np.int32))],
-                        names=["item", "template", "slots", "exact", "words"],
-                    )
+                for size in np.unique(lengths[lengths > 0]).tolist():
+                    exact, template, inside, filled = _windows(of_text, words, plain, size)
+                    texts = np.repeat(np.arange(len(lengths)), np.diff(of_text))[: len(inside)]
+                    own = inside & (lengths[texts] == size)
+                    varied = own & (filled > 0) & (2 * filled <= size) & (size >= min(SHORTEST, window))
+                    for at, key, verbatim in ((np.flatnonzero(own), exact, True), (np.flatnonzero(varied), template, False)):
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                batch.column(0).take(pa.array(texts[at] + first)), pa.array(key[at].view(np.int64)), pa.array(template[at].view(np.int64)),
+                                pa.array(np.full(len(at), verbatim)), pa.array(np.full(len(at), size, np.int32)),
+                            ],
+                            names=["item", "key", "window", "verbatim", "words"],
+                        )
 
     return scan
 
 
 def _document_windows(sizes: list[int], filter_bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Windows of the given sizes whose template may be one of the benchmark's."""
+    """Keys of the windows of the given sizes that may be the benchmark's."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(filter_bits).astype(bool)
         for batch in batches:
             for first, of_text, words, plain in _templates(batch.column(1)):
                 for size in sizes:
-                    *hashes, good = _windows(of_text, words, plain, size)
-                    at = np.flatnonzero(good & wanted[(hashes[0] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-                    if len(at):
-                        texts = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))[at] + first
-                        yield pa.RecordBatch.from_arrays(
-                            [batch.column(0).take(pa.array(texts)), *(pa.array(h[at].view(np.int64)) for h in hashes), pa.array(np.full(len(at), size, np.int32))],
-                            names=["doc", "template", "slots", "exact", "words"],
-                        )
+                    exact, template, inside, filled = _windows(of_text, words, plain, size)
+                    varied = inside & (filled > 0) & (2 * filled <= size)
+                    for key, good in ((exact, inside), (template, varied)):
+                        at = np.flatnonzero(good & wanted[(key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+                        if len(at):
+                            texts = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))[at] + first
+                            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(texts)), pa.array(key[at].view(np.int64))], names=["doc", "key"])
 
     return scan
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that hold a passage of a benchmark item: ``doc_id``, ``item_id``, ``n_windows`` (different
-    template windows found), ``n_exact`` (those with the item's own values too).
+    template windows found), ``n_exact`` (different windows found word for word).
 
-    ``benchmark`` has ``item_id`` and ``text``. Items of fewer than six words are not looked for, nor are windows that
-    are mostly placeholders. Null ids and null or empty texts give no rows; documents without a passage
+    ``benchmark`` has ``item_id`` and ``text``. Items of fewer than six words, and windows that are mostly
+    placeholders, are found word for word only. Null ids and null or empty texts give no rows; documents without a passage
     have none either. Rows that share an id are counted together.
     """
     items = benchmark.where("item_id is not null").select("item_id", "text")
     item_type = items.schema["item_id"].dataType.simpleString()
-    known = stored(items.mapInArrow(_item_windows(window), f"item {item_type}, {_FOUND}").distinct(), "benchmark-windows")
+    known = stored(items.mapInArrow(_item_windows(window), f"item {item_type}, key long, window long, verbatim boolean, words int").distinct(), "benchmark-windows")
     # One bit per value of the leading hash bits: of a fixed size, however large the benchmark is.
-    place = F.shiftrightunsigned("template", 64 - FILTER_BITS)
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     marks = known.select(place.alias("place")).selectExpr("shiftright(place, 3) as byte", "shiftright(128, cast(place & 7 as int)) as bit")
     bits = marks.groupBy("byte").agg(F.bit_or("bit").alias("bits"))
     filter_bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
@@ -158,12 +163,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     sizes = sorted(r["words"] for r in known.select("words").distinct().collect())
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"))
     doc_type = rows.schema["doc"].dataType.simpleString()
-    found = rows.mapInArrow(_document_windows(sizes, filter_bits), f"doc {doc_type}, {_FOUND}").distinct()
-    theirs = broadcast_if_small(known.withColumnRenamed("exact", "own"))
+    found = rows.mapInArrow(_document_windows(sizes, filter_bits), f"doc {doc_type}, key long").distinct()
     return (
-        found.join(theirs, ["template", "slots", "words"])
+        found.join(broadcast_if_small(known.drop("words")), "key")
         .groupBy(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"))
-        .agg(F.countDistinct("template", "slots").alias("n_windows"), F.countDistinct(F.when(F.col("exact") == F.col("own"), F.col("exact"))).alias("n_exact"))
+        .agg(F.countDistinct("window").alias("n_windows"), F.countDistinct(F.when(F.col("verbatim"), F.col("key"))).alias("n_exact"))
     )
 
 

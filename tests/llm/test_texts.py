@@ -58,6 +58,19 @@ def test_other_values_match_only_if_they_repeat_alike(spark):
     assert find_benchmark_passages(spark.createDataFrame(docs, TEXTS), benchmark.limit(0)).count() == 0
 
 
+def found(spark, items: list[str], docs: list[str]) -> set[tuple[int, int]]:
+    """Positions of the documents and items that match."""
+    got = find_benchmark_passages(spark.createDataFrame(list(enumerate(docs)), TEXTS), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in got.collect()}
+
+
+def test_copies_of_short_items_and_of_numbers_are_found(spark):
+    items = ["What comes next: 2, 3, 5, 7, 11, 13, 17, 19, 23, 29?", "Compute 12 + 7 * 3 - 45 / 9 + 81 - 6 * 2", "Who wrote Faust?", "?"]
+    docs = [f"He asked: {i} Nobody knew." for i in items]
+    others = ["What comes next: 1, 4, 9, 16, 25, 36, 49, 64, 81, 100?", "Who wrote Emma?"]
+    assert found(spark, items, docs + others) == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_whole_benchmark_items_are_found(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     docs, benchmark = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "benchmark"))
