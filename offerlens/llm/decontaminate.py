@@ -32,13 +32,34 @@ UNITS = (
     "second seconds minute minutes hour hours day days week weeks month months year years "
     "percent degree degrees dollar dollars cent cents euro euros"
 ).split()
-_UNITS = np.sort(word_hashes(UNITS))
+#: Words that are no names, though they often open a sentence. "Will" and "may" are missing, as they are names too.
+COMMON = (
+    "a an the this that these those and or but nor so yet if then else when while where why who whom whose which what how because since until unless "
+    "though although as at by for from in into of off on onto out over per than through to under up upon with within without about above across after "
+    "against along among around before behind below between beyond during near toward towards i you he she it we they me him her us them my your his its "
+    "our their mine yours am is are was were be been being do does did done has have had having can could would should might must shall not no yes "
+    "all any both each every either neither few many much more most less least other others another some such same own only just also too very "
+    "there here now again once one two three first next last let s t d ll m re ve "
+    "der die das den dem des ein eine einer einem einen eines und oder aber denn wenn als ob dass weil wie wo wer was wann warum welche welcher welches "
+    "ist sind war waren sein hat haben hatte wird werden wurde wurden kann nicht kein keine von vom zu zum zur mit nach bei aus auf für Für über Über unter "
+    "vor durch gegen ohne um bis seit im ich du er sie es wir ihr sich man auch noch nur schon so sehr mehr "
+    "el la los las un una unos unas y e o u pero si cuando donde como porque que qué cual cuál cuánto cuántos cuántas quien quién de del al en con sin por "
+    "para sobre entre hasta desde es son era fue ser está están ha han hay no se su sus lo le les yo él Él ella ellos más muy ya también "
+    "le les une des du et ou où Où mais donc car si quand comme que qui quoi quel quelle quels quelles combien pourquoi à À au aux dans sur sous avec sans "
+    "pour par chez vers est sont était être Être a ont avait ne pas plus je tu il elle on nous vous ils elles ce cet cette ces son sa ses leur leurs y c l n qu j "
+    "il lo gli i uno di da dal della delle dei nel nella che chi cosa quanto quanti per con su tra fra è È sono non più "
+    "os as um uma do dos na nas nos ao em com não mais são é É het een en van voor met op te aan bij niet ook dat deze zijn wordt"
+).split()
+_UNITS, _COMMON = (np.unique(word_hashes(x)) for x in (UNITS, COMMON))
 
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 _PART = np.zeros(256, bool)  # bytes of words; all others separate
 _PART[48:58] = _PART[65:91] = _PART[97:123] = _PART[128:] = True
-_ENDS = np.zeros(256, bool)
-_ENDS[[ord(c) for c in ".!?:\n"]] = True
+
+
+def _among(words: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which words are in the sorted ``known``."""
+    return known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words
 
 
 def _templates(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -57,15 +78,13 @@ def _templates(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
         of_text = np.searchsorted(starts, begins)
         words = plain.copy()
         if len(words):
-            sums = lambda flags: np.r_[0, np.cumsum(flags)]
-            digits, stops = sums((part >= 48) & (part < 58)), sums(_ENDS[part])
+            digits = np.r_[0, np.cumsum((part >= 48) & (part < 58))]
             number = digits[ends] > digits[starts]
-            opening = np.r_[True, stops[starts[1:]] > stops[ends[:-1]]]
-            opening[of_text[:-1][of_text[:-1] < len(words)]] = True
             first, second = part[starts], part[np.minimum(starts + 1, len(part) - 1)]
             capital = ((first >= 65) & (first < 91)) | ((first == 0xC3) & (second >= 0x80) & (second < 0x9F))
-            unit = np.r_[False, number[:-1]] & (_UNITS[np.minimum(np.searchsorted(_UNITS, plain), len(_UNITS) - 1)] == plain)
-            words[capital & ~opening] = _NAME
+            unit = np.r_[False, number[:-1]] & _among(plain, _UNITS)
+            # Whatever stands before a word, so that a passage has the same template wherever it is.
+            words[np.flatnonzero(capital)[~_among(plain[capital], _COMMON)]] = _NAME
             words[unit] = _UNIT
             words[number] = _NUMBER
         yield row, of_text, words, plain

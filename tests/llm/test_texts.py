@@ -71,6 +71,13 @@ def test_copies_of_short_items_and_of_numbers_are_found(spark):
     assert found(spark, items, docs + others) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_names_that_open_sentences_may_differ(spark):
+    items = ["Mia has 4 cats. Mia buys 3 more. Mia sells 2. How many cats remain?", "Ann has 5 apples and eats 5"]
+    docs = ["So: Leo has 6 cats. Leo buys 5 more. Leo sells 1. How many cats remain?", "Today, Bob has 7 apples and eats 7", "Bob has 7 apples and eats 3"]
+    assert found(spark, items, docs) == {(0, 0), (1, 1)}
+    assert found(spark, ["Cats sleep for most of the day"], ["As we know, Cats sleep for most of the day."]) == {(0, 0)}
+
+
 def test_whole_benchmark_items_are_found(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     docs, benchmark = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "benchmark"))
