@@ -5,6 +5,8 @@ as a whole. Besides, texts become templates: numbers, names and units turn into
 and windows that are mostly words are looked up as templates too. Such a match also needs
 consistent slots: wherever the item repeats a value, the document must repeat one too, and
 nowhere else. So "Ann has 5 apples and eats 5" matches "Bob has 7 apples and eats 7", but not "... eats 3".
+Common words between placeholders say little: without a window found word for word, templates count only if they
+cover most of the item or share enough telling words with it.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from offerlens.session import broadcast_if_small
 
 WINDOW = 10  # words of a template window; a shorter item is one window
 SHORTEST = 6  # words of the shortest item that is looked for with other values
+TELLING = 8  # different words, neither common nor placeholders, that make a part of an item count by templates alone
 FILTER_BITS = 22  # size of the filter that documents are read with, whatever the benchmark's size
 
 #: Units of measure and money that follow a number.
@@ -125,18 +128,27 @@ def _item_windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             for first, of_text, words, plain in _templates(batch.column(1)):
                 lengths = np.minimum(np.diff(of_text), window)
+                telling = (words > _UNIT) & ~_among(plain, _COMMON)
                 for size in np.unique(lengths[lengths > 0]).tolist():
                     exact, template, inside, filled = _windows(of_text, words, plain, size)
                     texts = np.repeat(np.arange(len(lengths)), np.diff(of_text))[: len(inside)]
                     own = inside & (lengths[texts] == size)
-                    varied = own & (filled > 0) & (2 * filled <= size) & (size >= min(SHORTEST, window))
+                    worded = own & (2 * filled <= size)
+                    # Different windows of each text that a document with other values could have.
+                    pairs = np.unique(np.stack([texts[worded].astype(np.uint64), template[worded]]), axis=1)
+                    of_item = np.bincount(pairs[0].astype(np.int64), minlength=len(lengths))
+                    varied = worded & (filled > 0) & (size >= min(SHORTEST, window))
                     for at, key, verbatim in ((np.flatnonzero(own), exact, True), (np.flatnonzero(varied), template, False)):
+                        span = at[:, None] + np.arange(0 if verbatim else size)
+                        told = telling[span]
+                        ends = np.r_[0, np.cumsum(told.sum(axis=1))].astype(np.int32)
                         yield pa.RecordBatch.from_arrays(
                             [
                                 batch.column(0).take(pa.array(texts[at] + first)), pa.array(key[at].view(np.int64)), pa.array(template[at].view(np.int64)),
-                                pa.array(np.full(len(at), verbatim)), pa.array(np.full(len(at), size, np.int32)),
+                                pa.array(np.full(len(at), verbatim)), pa.array(np.full(len(at), size, np.int32)), pa.array(of_item[texts[at]]),
+                                pa.ListArray.from_arrays(pa.array(ends), pa.array(plain[span][told].view(np.int64))),
                             ],
-                            names=["item", "key", "window", "verbatim", "words"],
+                            names=["item", "key", "window", "verbatim", "words", "of_item", "telling"],
                         )
 
     return scan
@@ -166,12 +178,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     template windows found), ``n_exact`` (different windows found word for word).
 
     ``benchmark`` has ``item_id`` and ``text``. Items of fewer than six words, and windows that are mostly
-    placeholders, are found word for word only. Null ids and null or empty texts give no rows; documents without a passage
+    placeholders, are found word for word only. A document without any such window counts if it has more than half
+    of the item's windows as templates, or templates with eight different telling words. Null ids and null or empty texts give no rows; documents without a passage
     have none either. Rows that share an id are counted together.
     """
     items = benchmark.where("item_id is not null").select("item_id", "text")
     item_type = items.schema["item_id"].dataType.simpleString()
-    known = stored(items.mapInArrow(_item_windows(window), f"item {item_type}, key long, window long, verbatim boolean, words int").distinct(), "benchmark-windows")
+    known = stored(items.mapInArrow(_item_windows(window), f"item {item_type}, key long, window long, verbatim boolean, words int, of_item long, telling array<long>").distinct(), "benchmark-windows")
     # One bit per value of the leading hash bits: of a fixed size, however large the benchmark is.
     place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     marks = known.select(place.alias("place")).selectExpr("shiftright(place, 3) as byte", "shiftright(128, cast(place & 7 as int)) as bit")
@@ -183,11 +196,18 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"))
     doc_type = rows.schema["doc"].dataType.simpleString()
     found = rows.mapInArrow(_document_windows(sizes, filter_bits), f"doc {doc_type}, key long").distinct()
-    return (
+    matches = (
         found.join(broadcast_if_small(known.drop("words")), "key")
         .groupBy(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"))
-        .agg(F.countDistinct("window").alias("n_windows"), F.countDistinct(F.when(F.col("verbatim"), F.col("key"))).alias("n_exact"))
+        .agg(
+            F.countDistinct("window").alias("n_windows"),
+            F.countDistinct(F.when(F.col("verbatim"), F.col("key"))).alias("n_exact"),
+            F.min("of_item").alias("of_item"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("telling")))).alias("n_telling"),
+        )
     )
+    enough = (F.col("n_telling") >= TELLING) | ((F.col("n_telling") > 0) & (2 * F.col("n_windows") > F.col("of_item")))
+    return matches.where((F.col("n_exact") > 0) | enough).select("doc_id", "item_id", "n_windows", "n_exact")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,6 +78,22 @@ def test_names_that_open_sentences_may_differ(spark):
     assert found(spark, ["Cats sleep for most of the day"], ["As we know, Cats sleep for most of the day."]) == {(0, 0)}
 
 
+def test_common_words_between_names_are_no_match(spark):
+    items = [
+        "the University of Oxford and the City of London in",
+        "Many scholars of the University of Oxford and the City of London in those days wrote letters about trade, which nobody has printed since",
+        "die Stadt der Kaufleute und die Burg der Ritter in",
+        "Every morning Ann walks 3 miles past bakeries, gardens, bridges and 2 schools before Ann reaches 5 sleepy harbour workers. What is the time then, "
+        "if all clocks of that town stopped long ago and only the old church bell still rings at noon for those who listen?",
+    ]
+    docs = [
+        "He left the Bank of England and the House of Lords in May.",
+        "Heute sind die Kirche der Bauern und die Schule der Kinder in Not.",
+        "Every morning Tom walks 8 miles past bakeries, gardens, bridges and 4 schools before Tom reaches 9 sleepy harbour workers.",
+    ]
+    assert found(spark, items, docs) == {(2, 3)}
+
+
 def test_whole_benchmark_items_are_found(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     docs, benchmark = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "benchmark"))
