@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ from offerlens.llm.tables import read_table
 THRESHOLD = 0.1  # of the best path's ratio
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _BLANKS = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？]")
 
@@ -35,34 +35,61 @@ _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"
 #: Elements inside a line of text; all others begin a new block.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of an article.
-_ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "canvas", "object", "audio", "video"}
-#: Words in class, id or role that mark furniture of a page.
+_ASIDE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "svg", "canvas", "object", "audio", "video"}
+#: Words that mark furniture of a page, if a name in class, id or role has no others than these and those of place and form.
 _FURNITURE = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar footer masthead topbar toolbar cookie cookies consent gdpr notice notification alert warning popup modal overlay newsletter subscribe "
     "subscription signup login share sharing social related recommended recommendations comment comments reply replies disqus discussion "
     "pagination pager search widget copyright disclaimer complementary contentinfo".split()
 )
+_PLACES = set(
+    "site main page post article entry top bottom left right primary secondary global mobile desktop list area box container wrap wrapper section block "
+    "bar inner outer header links buttons button icons form slot unit text module panel x".split()
+)
 #: An element of the left kind ends when one of the right kind begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body"}
 
 
-def _is_furniture(tag: str, attributes: str, path: list[str]) -> bool:
-    if tag in _ASIDE:
-        return True
-    if tag == "header":
-        return not {"article", "main"} & {p.partition(".")[0] for p in path}
+def _named_as_furniture(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    return any(w in _FURNITURE for w in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))
+    for kind, *values in _NAMES.findall(attributes):
+        if kind.lower() == "id" and re.fullmatch("h[1-6]", tag):  # the id of a heading tells its topic
+            continue
+        for name in "".join(values).split():
+            words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+            if words & _FURNITURE and words <= _FURNITURE | _PLACES and not (tag == "section" and kind.lower() == "id" and name.lower() == "discussion"):
+                return True
+    return False
+
+
+def _furniture(suspects: dict[int, tuple[int, ...]], articles: dict[int, tuple[str, tuple[int, ...]]], unlinked: Counter[int]) -> set[int]:
+    """Elements named like furniture that do not hold the page's content: neither its largest article or main element
+    nor most of its unlinked text (under key 0). An article of a quarter of that text counts as content beside comments."""
+    holders: set[int] = set()
+    for kind in ("main", "article"):
+        largest = max((a for a, (tag, _) in articles.items() if tag == kind), key=unlinked.__getitem__, default=None)
+        if largest and 4 * unlinked[largest] >= unlinked[0]:
+            holders.update(articles[largest][1])
+
+    def most(s: int) -> bool:
+        beside = (unlinked[a] for a, (_, around) in articles.items() if s not in around and a not in suspects[s])
+        return 2 * unlinked[s] > unlinked[0] and 4 * max(beside, default=0) < unlinked[0]
+
+    return {s for s in suspects if s not in holders and not most(s)}
 
 
 def _blocks(page: str) -> list[tuple[str, str, int]]:
     """Text blocks outside the page's furniture: tag path, text, and how many characters are links."""
-    blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, its name in paths, whether it is furniture or lies in some
+    blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
+    # Tag, its name in paths, whether it is surely furniture or lies in some, and the numbers of the articles and
+    # of the elements named like furniture that it lies in or is.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    suspects: dict[int, tuple[int, ...]] = {}
+    articles: dict[int, tuple[str, tuple[int, ...]]] = {}
+    unlinked: Counter[int] = Counter()
     text: list[str] = []
     linked = 0
 
@@ -70,7 +97,10 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         line = _BLANKS.sub(" ", html.unescape("".join(text))).strip()
         if line:
-            blocks.append(("/".join(name for tag, name, _ in stack if tag not in _INLINE), line, min(linked, len(line))))
+            around = stack[-1][3] if stack else ()
+            blocks.append(("/".join(name for tag, name, *_ in stack if tag not in _INLINE), line, min(linked, len(line)), around))
+            for i in (0, *around):
+                unlinked[i] += max(0, len(line) - linked)
         text.clear()
         linked = 0
 
@@ -78,7 +108,7 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         if piece and not (stack and stack[-1][2]):
             text.append(piece)
-            if any(tag == "a" for tag, _, _ in stack):
+            if any(tag == "a" for tag, *_ in stack):
                 linked += len(piece)
 
     at = 0
@@ -95,14 +125,14 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
         if match[1]:
             opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if opened is not None:
-                if any(t not in _INLINE for t, _, _ in stack[opened:]):
+                if any(t not in _INLINE for t, *_ in stack[opened:]):
                     close()
                 del stack[opened:]
             continue
         if tag in _RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
             at = end.start() if end else len(page)
-            stack.append((tag, tag, True))
+            stack.append((tag, tag, True, stack[-1][3] if stack else ()))
             continue
         if tag in _VOID or match[3].endswith("/"):
             continue
@@ -113,12 +143,22 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
                     break
                 if stack[i][0] in _CONTAINERS:
                     break
-        inside = bool(stack) and stack[-1][2]
+        inside, around = stack[-1][2:] if stack else (False, ())
         label = re.search(r"""class\s*=\s*["']?([\w-]+)""", match[3]) if tag in _CONTAINERS else None
-        stack.append((tag, f"{tag}.{label[1]}" if label else tag, inside or _is_furniture(tag, match[3], [n for _, n, _ in stack])))
+        named = tag == "form" or _named_as_furniture(tag, match[3])
+        sure = tag in _ASIDE or named and tag in _INLINE or tag == "header" and not {"article", "main"} & {t for t, *_ in stack}
+        if tag in ("article", "main") or named and not sure:
+            number = len(suspects) + len(articles) + 1
+            if named:
+                suspects[number] = around
+            else:
+                articles[number] = (tag, around)
+            around += (number,)
+        stack.append((tag, f"{tag}.{label[1]}" if label else tag, inside or sure, around))
     add(page[at:])
     close()
-    return blocks
+    furniture = _furniture(suspects, articles, unlinked)
+    return [(path, line, links) for path, line, links, around in blocks if furniture.isdisjoint(around)]
 
 
 def main_text(page: str | None) -> str:

@@ -66,6 +66,16 @@ def test_articles_of_several_layouts():
     assert [main_text(x) for x in (None, "", "<p>", "<nav>Menu</nav>", "<p>Cut off &am")] == ["", "", "", "", "Cut off &am"]
 
 
+def test_content_in_elements_named_like_furniture():
+    body = "<h2 id='related-work'>Related work</h2><p>First, some text, and more of it.</p><section id='search-methods'><p>Then, a method; it works.</p></section>"
+    text = "Related work\n\nFirst, some text, and more of it.\n\nThen, a method; it works."
+    comments = "<section class='comments'><article><p>Nice, really.</p></article></section>"
+    for wrap in ("class='content-sidebar-wrap'", "id='page' class='has-sidebar'", "class='elementor-widget elementor-widget-text'", "class='widget'", "id='sidebar'"):
+        for inner in ("<article>%s</article>" + comments, "<main>%s</main>", "<div>%s</div>"):
+            assert main_text(f"<body><nav>Menu</nav><div {wrap}>{inner % body}</div><div class='main-menu'><p>Home, news.</p></div>") == text, (wrap, inner)
+    assert main_text(f"<form id='page'><div class='post'>{body}</div></form>") == text
+
+
 def test_articles_keep_other_columns(spark):
     got = extract_articles(spark.createDataFrame([(1, None, 7), (2, "<p>Été, ici.</p>", 8)], "page_id int, html string, n_chars int")).orderBy("page_id").collect()
     assert [tuple(r) for r in got] == [(1, None, "", 0), (2, "<p>Été, ici.</p>", "Été, ici.", 9)]
