@@ -4,7 +4,7 @@ Every block of text hangs on a path of tags from the root (``html/body/article/p
 are judged together: articles have paths with much unlinked text and punctuation per block, menus and
 lists of links do not. Both ratios are summed per path, multiplied, smoothed over
 neighbouring blocks, and paths above a share of the page's best are content. So is
-what stands between them in the same container, such as headings and short lines.
+all else in the same article or container, such as headings, short lines and lists of links.
 """
 
 from __future__ import annotations
@@ -81,12 +81,13 @@ def _furniture(suspects: dict[int, tuple[int, ...]], articles: dict[int, tuple[s
     return {s for s in suspects if s not in holders and not most(s)}
 
 
-def _blocks(page: str) -> list[tuple[str, str, int]]:
-    """Text blocks outside the page's furniture: tag path, text, and how many characters are links."""
-    blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
-    # Tag, its name in paths, whether it is surely furniture or lies in some, and the numbers of the articles and
-    # of the elements named like furniture that it lies in or is.
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
+def _blocks(page: str) -> list[tuple[str, str, int, tuple[int, ...]]]:
+    """Text blocks outside the page's furniture: tag path, text, how many characters are links, and where each element
+    of the path begins in the page."""
+    blocks: list[tuple[str, str, int, tuple[int, ...], tuple[int, ...]]] = []
+    # Tag, its name in paths, whether it is surely furniture or lies in some, the numbers of the articles and
+    # of the elements named like furniture that it lies in or is, and where it begins.
+    stack: list[tuple[str, str, bool, tuple[int, ...], int]] = []
     suspects: dict[int, tuple[int, ...]] = {}
     articles: dict[int, tuple[str, tuple[int, ...]]] = {}
     unlinked: Counter[int] = Counter()
@@ -98,7 +99,8 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
         line = _BLANKS.sub(" ", html.unescape("".join(text))).strip()
         if line:
             around = stack[-1][3] if stack else ()
-            blocks.append(("/".join(name for tag, name, *_ in stack if tag not in _INLINE), line, min(linked, len(line)), around))
+            path = [(name, begin) for tag, name, _, _, begin in stack if tag not in _INLINE]
+            blocks.append(("/".join(name for name, _ in path), line, min(linked, len(line)), tuple(begin for _, begin in path), around))
             for i in (0, *around):
                 unlinked[i] += max(0, len(line) - linked)
         text.clear()
@@ -132,7 +134,7 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
         if tag in _RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
             at = end.start() if end else len(page)
-            stack.append((tag, tag, True, stack[-1][3] if stack else ()))
+            stack.append((tag, tag, True, stack[-1][3] if stack else (), match.start()))
             continue
         if tag in _VOID or match[3].endswith("/"):
             continue
@@ -143,7 +145,7 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
                     break
                 if stack[i][0] in _CONTAINERS:
                     break
-        inside, around = stack[-1][2:] if stack else (False, ())
+        inside, around = stack[-1][2:4] if stack else (False, ())
         label = re.search(r"""class\s*=\s*["']?([\w-]+)""", match[3]) if tag in _CONTAINERS else None
         named = tag == "form" or _named_as_furniture(tag, match[3])
         sure = tag in _ASIDE or named and tag in _INLINE or tag == "header" and not {"article", "main"} & {t for t, *_ in stack}
@@ -154,35 +156,45 @@ def _blocks(page: str) -> list[tuple[str, str, int]]:
             else:
                 articles[number] = (tag, around)
             around += (number,)
-        stack.append((tag, f"{tag}.{label[1]}" if label else tag, inside or sure, around))
+        stack.append((tag, f"{tag}.{label[1]}" if label else tag, inside or sure, around, match.start()))
     add(page[at:])
     close()
     furniture = _furniture(suspects, articles, unlinked)
-    return [(path, line, links) for path, line, links, around in blocks if furniture.isdisjoint(around)]
+    return [(*block, begins) for *block, begins, around in blocks if furniture.isdisjoint(around)]
 
 
 def main_text(page: str | None) -> str:
     """The article of one page: blocks joined by an empty line, or nothing."""
     blocks = _blocks(page or "")
     sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         total = sums[path]
         total[0] += 1
         total[1] += len(text) - linked
         total[2] += len(_PUNCTUATION.findall(text)) if linked < len(text) else 0
     ratio = {p: (chars / n) * (1 + marks / n) for p, (n, chars, marks) in sums.items()}
     smooth: dict[str, list[float]] = defaultdict(list)
-    for i, (path, _, _) in enumerate(blocks):
+    for i, (path, *_) in enumerate(blocks):
         around = blocks[max(0, i - 1) : i + 2]
-        smooth[path].append(sum(ratio[p] for p, _, _ in around) / len(around))
+        smooth[path].append(sum(ratio[p] for p, *_ in around) / len(around))
     fused = {p: (ratio[p] + sum(v) / len(v)) / 2 for p, v in smooth.items()}
     best = max(fused, key=fused.get, default="")
     if not best or not ratio[best]:
         return ""
     named = re.match(r"(?:.*/)?(?:article|main)(?:\.[\w-]+)?(?=/|$)", best)
     home = named[0] if named else best.rpartition("/")[0]
-    kept = {p for p, v in fused.items() if ratio[p] and (v >= THRESHOLD * fused[best] and not named or p == home or p.startswith(home + "/"))}
-    return "\n\n".join(text for path, text, _ in blocks if path in kept)
+    if named:
+        inside = [path == home or path.startswith(home + "/") for path, *_ in blocks]
+        # Titles often stand before the article, in the element around it.
+        outer = re.match(r"(?:.*/)?(?:article|main)(?:\.[\w-]+)?(?=/)", home)
+        title = re.compile(re.escape(outer[0]) + r"/(?:(?!article\b)[^/]+/)*h[1-6](?:/|$)") if outer else None
+        first = inside.index(True)
+        return "\n\n".join(text for i, (path, text, *_) in enumerate(blocks) if inside[i] or i < first and title and title.match(path))
+    kept = {p for p, v in fused.items() if ratio[p] and (v >= THRESHOLD * fused[best] or p == home or p.startswith(home + "/"))}
+    # Links count if they share the very element with the best blocks; right in the body they may be a menu.
+    depth = home.count("/") + 1
+    homes = {begins[depth - 1] for path, _, _, begins in blocks if path == best and len(begins) > depth and home.rpartition("/")[2].partition(".")[0] not in ("", "html", "body")}
+    return "\n\n".join(text for path, text, _, begins in blocks if path in kept or len(begins) > depth and begins[depth - 1] in homes)
 
 
 def extract_articles(pages: DataFrame, html_col: str = "html") -> DataFrame:

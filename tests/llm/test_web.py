@@ -76,6 +76,15 @@ def test_content_in_elements_named_like_furniture():
     assert main_text(f"<form id='page'><div class='post'>{body}</div></form>") == text
 
 
+def test_linked_titles_and_lists_belong_to_the_article():
+    body = "<p>First, some text, and more of it.</p><ul><li><a href='/a'>One</a></li><li><a href='/b'>Two</a></li></ul>"
+    text = "Title\n\nFirst, some text, and more of it.\n\nOne\n\nTwo"
+    linked = f"<h1><a href='/'>Title</a></h1>{body}"
+    menu = "<div><ul><li><a href='/'>Home</a></li></ul></div>"
+    for page in (f"<article>{linked}</article>", f"<div>{linked}</div>", f"<main><h1>Title</h1><article>{body}</article><h2>More</h2></main>", f"<main><header><h1><a href='/'>Title</a></h1></header><article>{body}</article></main>"):
+        assert main_text(f"<html><body>{menu}{page}{menu}</body></html>") == text, page
+
+
 def test_articles_keep_other_columns(spark):
     got = extract_articles(spark.createDataFrame([(1, None, 7), (2, "<p>Été, ici.</p>", 8)], "page_id int, html string, n_chars int")).orderBy("page_id").collect()
     assert [tuple(r) for r in got] == [(1, None, "", 0), (2, "<p>Été, ici.</p>", "Été, ici.", 9)]
