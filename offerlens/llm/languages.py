@@ -30,6 +30,7 @@ FAMILIES = {
 }
 SIZE = 1 << 13
 ROWS_PER_LANGUAGE = 1200  # texts the machines are fitted on, at most
+BUCKETS = 64  # parts of a language that are ranked apart
 UNKNOWN = "und"
 
 _LETTER = np.zeros(256, np.uint64)  # everything but letters is one separator
@@ -135,6 +136,19 @@ def _guesser(tree: Tree | None, text: int) -> Callable[[Iterator[pa.RecordBatch]
     return scan
 
 
+def choose_examples(known: DataFrame, rows: int) -> DataFrame:
+    """Ids of the first ``rows`` texts of each language, by the hash of their id.
+
+    A language may have most of the texts, so they are first ranked in buckets; only the first of each bucket
+    are then ranked together.
+    """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    left = known.select("lang", "doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).alias("bucket"))
+    for keys in (["lang", "bucket"], ["lang"]):
+        left = left.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("n") <= rows).drop("n")
+    return left.select("doc_id").distinct()
+
+
 def identify_languages(docs: DataFrame, examples: DataFrame, text_col: str = "text", rows: int = ROWS_PER_LANGUAGE) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every document, judged by its whole text.
 
@@ -143,8 +157,7 @@ def identify_languages(docs: DataFrame, examples: DataFrame, text_col: str = "te
     score 0, as is every text if there are no examples. Input columns named like the new ones are replaced.
     """
     known = examples.where("lang is not null and text is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = stored(known.select("lang", "doc_id").withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).select("doc_id").distinct(), "language-examples")
+    chosen = stored(choose_examples(known, rows), "language-examples")
     sample = known.join(broadcast_if_small(chosen), "doc_id").select("lang", "text")
     found = sorted(sample.mapInArrow(_gathered, "lang string, at array<int>, value array<float>").collect())
     tree = Tree([r["lang"] for r in found], [(np.array(r["at"], np.int64), np.array(r["value"])) for r in found]) if found else None

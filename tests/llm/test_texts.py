@@ -10,7 +10,7 @@ import pytest
 from llm import brute
 from offerlens.llm import subwords
 from offerlens.llm.decontaminate import find_benchmark_passages
-from offerlens.llm.languages import document_languages, identify_languages
+from offerlens.llm.languages import choose_examples, document_languages, identify_languages
 from offerlens.llm.quality import document_quality, score_quality
 from offerlens.llm.subwords import MODEL, SPACE, decode_pieces, encode_texts
 
@@ -123,6 +123,14 @@ def test_held_out_languages(spark, data_root):
     assert sum(r.lang_pred == r.lang for r in got) >= 0.95 * len(got) > 0
 
 
+def test_examples_of_a_large_language_are_ranked_in_parts(spark):
+    known = spark.range(5000).selectExpr("id as doc_id", "if(id % 50 = 0, 'fr', 'en') as lang")
+    chosen = choose_examples(known, 120)
+    first = known.selectExpr("doc_id", "row_number() over (partition by lang order by xxhash64(doc_id)) as n").where("n <= 120")
+    assert {r.doc_id for r in chosen.collect()} == {r.doc_id for r in first.collect()}
+    assert "hashpartitioning(lang#" in (plan := chosen._jdf.queryExecution().executedPlan().toString()) and ", bucket#" in plan.rpartition("hashpartitioning(lang#")[2]
+
+
 def test_languages_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "the cat"), (5, "É")], TEXTS)
     known = [(i, "the cat and the dog", "en") for i in range(5)] + [(i, "el gato y la casa", "es") for i in range(5)] + [(9, "x", None)]
