@@ -1,9 +1,9 @@
 """Global order without one giant partition.
 
 A window with no partition key runs in a single task. These helpers give the same
-running totals and ranks with bounded tasks: rows are cut into ordered buckets,
-bucket totals form a small table whose running sums give each bucket's offset,
-and a window inside each bucket adds the rest.
+running totals and ranks with bounded tasks: rows are cut into ordered buckets or
+ranges, the totals of these form a small table whose running sums give each one's
+offset, and what lies before a row in its own bucket or range is added.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.session import new_run_dir
+
 DEFAULT_BUCKETS = 1024
-DEFAULT_BLOCK_ROWS = 1_000_000
 
 
 def _order_buckets(df: DataFrame, col: str, n_buckets: int) -> DataFrame:
@@ -78,32 +79,38 @@ def prefix_sums(
     )
 
 
-def global_rank(
-    df: DataFrame,
-    order_col: str,
-    tiebreak: Sequence[str],
-    rank_name: str = "rank",
-    max_block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """Rank every row 1..n ascending in ``order_col``; rows with equal values take
-    consecutive ranks after all smaller values, in the order of their ``tiebreak`` hash.
+def numbered(df: DataFrame, order_cols: Sequence[str], within: Sequence[str] = (), name: str = "position") -> DataFrame:
+    """Add each row's position, from 0, in the order of ``order_cols`` among the rows that are equal in ``within``.
 
-    A value held by many rows is cut into several ranges of that hash so no task ranks more
-    than about ``max_block_rows`` rows. Adds ``rank_name`` and ``n_total``.
+    Rows are range-partitioned by group and order, numbered where they then lie and written once below the
+    checkpoint folder. The row counts of the partitions before it shift the numbers of each partition. So neither a
+    large group nor a value that many rows share ends up in one task. Nulls come first, and null groups are groups.
+    Rows that are equal in all these columns have neighbouring positions.
     """
-    per_value = df.groupBy(order_col).agg(F.count(F.lit(1)).alias("_vn"))
-    per_value = per_value.select(
-        order_col, F.greatest(F.lit(1), F.ceil(F.col("_vn") / F.lit(max_block_rows))).cast("long").alias("_nsub")
+    spark, keys = df.sparkSession, [*within, *order_cols]
+    path = new_run_dir(spark, "ordered")
+    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
+    laid_out.write.parquet(path)
+    # The upper bits of the generated number are the partition's, the lower ones count its rows.
+    rows = spark.read.schema(laid_out.schema).parquet(path).withColumn("_part", F.shiftright("_at", 33))
+    spans = rows.groupBy(*within, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = spans.select(
+        *[F.col(c).alias(f"_of_{i}") for i, c in enumerate(within)],
+        F.col("_part").alias("_in"),
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
     )
-    rows = df.join(per_value, order_col)
-    rows = rows.withColumn("_at", F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(1 << 30)))
-    rows = rows.withColumn("_sub", F.floor(F.col("_at") * F.col("_nsub") / F.lit(1 << 30))).drop("_nsub")
-    rows = rows.repartition(order_col, "_sub")
-    blocks = rows.groupBy(order_col, "_sub").agg(F.count(F.lit(1)).alias("_n"))
-    blocks = prefix_sums(blocks.withColumn("_ord", F.col(order_col)), ["_ord", "_sub"], ["_n"]).drop("_ord")
-    within = Window.partitionBy(order_col, "_sub").orderBy("_at", *tiebreak)
-    rows = rows.withColumn("_rn", F.row_number().over(within))
-    out = rows.join(blocks, [order_col, "_sub"])
-    return out.withColumn(rank_name, (F.col("_n_before") + F.col("_rn")).cast("long")).withColumnRenamed(
-        "_n_total", "n_total"
-    ).drop("_sub", "_at", "_rn", "_n", "_n_before")
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{i}")) for i, c in enumerate(within)]
+    if not within:  # one row per partition
+        shifts = F.broadcast(shifts)
+    placed = rows.join(shifts, [F.col("_part") == F.col("_in"), *same])
+    return placed.select(*df.columns, (F.col("_at") + F.col("_shift")).alias(name))
+
+
+def global_rank(df: DataFrame, order_col: str, tiebreak: Sequence[str], rank_name: str = "rank") -> DataFrame:
+    """Rank every row 1..n ascending in ``order_col``, ties in the order of ``tiebreak``.
+
+    Adds ``rank_name`` and ``n_total``.
+    """
+    placed = numbered(df, [order_col, *tiebreak], name=rank_name)
+    return placed.withColumns({rank_name: F.col(rank_name) + 1, "n_total": F.lit(placed.count()).cast("long")})

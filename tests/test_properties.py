@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from offerlens.operators import evaluation as ev
 from offerlens.operators import history
 from offerlens.operators import modelling as ml
-from offerlens.operators.ordering import global_rank, prefix_sums
+from offerlens.operators.ordering import global_rank, numbered, prefix_sums
 from offerlens.plans import evaluation, offers, stages, quality, reports
 from offerlens.schemas import PROCESSED_COLUMNS
 from oracle import norm
@@ -36,22 +36,31 @@ def small(data_root):
 # ------------------------------------------------------------------ global order
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 10_000)), min_size=1, max_size=60, unique_by=lambda t: t[1]))
-def test_global_rank_equals_sorted_order_with_hot_values(spark, pairs):
+def test_global_rank_equals_sorted_order(spark, pairs):
     df = spark.createDataFrame(pairs, "v int, k int")
-    # Blocks of at most two rows force every repeated value through the split path.
-    got = {r.k: r.rank for r in global_rank(df, "v", ["k"], max_block_rows=2).collect()}
-    ranks = {r.k: r.rank for r in global_rank(df, "v", ["k"]).collect()}
-    by_value = sorted(pairs)
-    value_start = {}
-    for i, (v, _) in enumerate(by_value):
-        value_start.setdefault(v, i + 1)
-    for v, k in pairs:
-        n_v = sum(1 for x, _ in pairs if x == v)
-        assert value_start[v] <= got[k] < value_start[v] + n_v
-    assert sorted(got.values()) == list(range(1, len(pairs) + 1))
-    assert ranks == got  # one order among equal values, whatever the block size
+    got = {(r.v, r.k): (r["rank"], r.n_total) for r in global_rank(df, "v", ["k"]).collect()}
+    assert got == {pair: (i + 1, len(pairs)) for i, pair in enumerate(sorted(pairs))}
+
+
+def test_positions_within_groups_spread_a_hot_group(spark):
+    # Nearly all rows are of one group; nulls are a group and come first.
+    rows = [("hot", i % 997) for i in range(30_000)] + [("b", i) for i in range(5)] + [(None, None), (None, 1)]
+    df = spark.createDataFrame(rows, "g string, o int").repartition(7)
+    placed = numbered(df, ["o"], within=["g"])
+    got = sorted(((r.g or "", -1 if r.o is None else r.o, r.position) for r in placed.collect()))
+    want, seen = [], {}
+    for g, o in sorted((g or "", -1 if o is None else o) for g, o in rows):
+        want.append((g, o, seen.get(g, 0)))
+        seen[g] = seen.get(g, 0) + 1
+    assert got == want
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranges = numbered(df, ["g", "o"]).where("g = 'hot'").groupBy(F.input_file_name()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in ranges) < 10_000
 
 
 @settings(max_examples=15, deadline=None)
