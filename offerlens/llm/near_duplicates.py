@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from offerlens.llm.components import components
 from offerlens.llm.runs import shared_by_owners
 from offerlens.llm.tables import read_table, stored
-from offerlens.llm.words import _spans, mix, slices
+from offerlens.llm.words import _spans, mix, portions, slices
 from offerlens.session import broadcast_if_small
 
 BAND = 1.3  # upper over lower size of a band, at least
@@ -85,7 +85,7 @@ def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     """Node and set size of every document."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [(_node(s) if len(s) else None, len(s)) for _, s in _shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.int32())], names=["doc", "node", "size"]
@@ -99,7 +99,7 @@ def _signed(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in portions(batches):
             nodes, signatures = [], []
             for _, shingles in _shingle_sets(batch.column(0), words):
                 if len(shingles) and (node := _node(shingles)) not in seen:
@@ -119,7 +119,7 @@ def _sketched(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     """Shingles of every document and, in 256 bits, the parity of how many fall on each bit."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [s for _, s in _shingle_sets(batch.column(1), words)]
             parity = np.array([np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1) for s in sets])
             bits = parity.reshape(len(sets), 32).view(np.int64)

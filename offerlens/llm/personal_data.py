@@ -315,7 +315,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     order = [F.xxhash64("near", "start"), "near", "start"]
     weights = fit_weights([tuple(r) for r in examples.orderBy(*order).limit(SAMPLE_RUNS).collect()])
     kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() != "spans"])
-    schema = StructType(list(kept.schema)).add("spans", "array<struct<kind:string,start:int,end:int,plain:boolean>>")
+    schema = StructType([*kept.schema, *StructType.fromDDL("spans array<struct<kind:string,start:int,end:int,plain:boolean>>")])
     return kept.mapInArrow(_finder(weights, [c.lower() for c in kept.columns].index(text_col.lower())), schema)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.runs import after_first_owner, settle, shared_by_owners
 from offerlens.llm.tables import read_table, stored
-from offerlens.llm.words import sliding, slices
+from offerlens.llm.words import portions, sliding, slices
 
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 _HALVES = "half long, doc long, body int, at int, decided boolean"
@@ -52,7 +52,7 @@ def _halves(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     among = window - half + 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             docs, bodies = (batch.column(i).to_numpy() for i in (0, 1))
             found = []
             for part in slices(batch.column(2)):
@@ -76,7 +76,7 @@ def _extended(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     slack = window - (window + 1) // 2
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             docs, bodies = (batch.column(i).to_numpy() for i in (0, 1))
             lists = batch.column(3)
             found = []
@@ -105,7 +105,7 @@ def _without(window: int, text: int, cuts: int) -> Callable[[Iterator[pa.RecordB
     """Replace column ``text`` by what the windows starting at the words in ``cuts`` leave of it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             lists = batch.column(cuts).fill_null([])
             starts, ends = lists.flatten().to_numpy(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
             texts, words, removed = [], np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)

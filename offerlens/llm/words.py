@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+PORTION_ROWS = 512
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -86,6 +87,13 @@ class Slice:
         return np.repeat(np.arange(len(self.bounds) - 1) + self.first, np.diff(self.bounds))
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task derives from them before it passes it on stays small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PORTION_ROWS):
+            yield batch.slice(first, PORTION_ROWS)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column, one after another, and where each text begins; nulls are empty."""
     if isinstance(texts, pa.ChunkedArray):
