@@ -3,6 +3,10 @@
 Every stage takes the session, the documents that its predecessor left and the tables folder. Its result is
 written to the shared checkpoint folder and read back before the next one starts, so a
 lost executor never repeats an earlier stage.
+
+Documents need ``doc_id`` and ``text``; all other columns pass through, whatever their names. Null and empty texts are
+judged by the quality model like others and encode to no ids. Rows without id are
+kept if they are good and clean; of rows that share an id, one stays. An empty table gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -19,10 +23,15 @@ from offerlens.llm.tables import read_table, stored
 from offerlens.session import broadcast_if_small
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Id and text of every document beside the whole row, so that what a stage adds cannot clash with other columns."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
-    scored = score_quality(docs, read_table(spark, tables_dir, "labels"))
-    return scored.where(F.col("score") >= ACCEPT).select(docs.columns)
+    scored = score_quality(packed(docs), read_table(spark, tables_dir, "labels"))
+    return scored.where(F.col("score") >= ACCEPT).select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,9 +41,12 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has; drop documents of which nothing is left."""
-    cut = remove_repeated_passages(docs).where("n_words = 0 or n_removed < n_words")
-    size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = remove_repeated_passages(packed(docs)).where("n_words = 0 or n_removed < n_words")
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = size.cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
