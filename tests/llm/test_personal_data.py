@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerlens.llm.personal_data import find_personal_data, passes_luhn, plain_spans
+from offerlens.llm.personal_data import find_personal_data, passes_luhn, personal_data_report, plain_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -88,3 +89,12 @@ def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert find_personal_data(spark.createDataFrame([], schema)).count() == 0
     assert find_personal_data(spark.createDataFrame([(1, "call (487) 555-7209")], schema).coalesce(1)).first().spans == []
+
+
+def test_report_counts_and_digests_plain_spans(spark, tmp_path):
+    text = "jo@example.com, 10.1.2.3 and 10.1.2.4"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    one, two = sorted(personal_data_report(spark, str(tmp_path)).collect())
+    listed = "email:0:14,ip:16:24,ip:29:37"
+    assert tuple(one) == (1, 1, 2, 0, 0, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert tuple(two) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
