@@ -6,8 +6,9 @@ account would put a hot account (a shared kiosk holding a large share of all
 rows) into one task, and AQE does not split window partitions. Instead the rows
 are cut into blocks: (account, instant, sub-block), where an instant with many
 rows is cut into enough sub-blocks to keep each one small. Block totals are a
-small aggregate; a window over that aggregate gives each block's offset, and a
-window inside each block gives the rest. The result equals one running window
+small aggregate, which windows turn into each block's offset: one over the
+account's days and one within each day. A window inside each block gives the
+rest. The result equals one running window
 ordered by (time, scattered amount, tiebreak), whatever the size of the blocks.
 """
 
@@ -78,15 +79,16 @@ def prior_history(
         F.sum(amount_col).alias("_b_amt"),
         F.sum(label_col).alias("_b_conv"),
     )
-    before = Window.partitionBy(key).orderBy(order, "_sub").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        key,
-        order,
-        "_sub",
-        F.coalesce(F.sum("_b_n").over(before), F.lit(0)).alias("_o_n"),
-        F.coalesce(F.sum("_b_amt").over(before), F.lit(0.0)).alias("_o_amt"),
-        F.coalesce(F.sum("_b_conv").over(before), F.lit(0)).alias("_o_conv"),
-    )
+    # Blocks before a block: those of the account's earlier days, as one row per day, and the earlier ones of its day.
+    blocks = blocks.withColumn("_day", F.floor(order))
+    totals = ("_b_n", "_b_amt", "_b_conv")
+    days = blocks.groupBy(key, "_day").agg(*[F.sum(t).alias(t) for t in totals])
+    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(key, "_day").orderBy(order, "_sub").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda t, window: F.coalesce(F.sum(t).over(window), F.lit(0))
+    days = days.select(key, "_day", *[so_far(t, earlier_days).alias(f"{t}_days") for t in totals])
+    blocks = blocks.withColumns({f"{t}_blocks": so_far(t, earlier_blocks) for t in totals}).join(days, [key, "_day"])
+    blocks = blocks.select(key, order, "_sub", *[(F.col(f"{t}_days") + F.col(f"{t}_blocks")).alias(o) for t, o in zip(totals, ("_o_n", "_o_amt", "_o_conv"))])
 
     within = Window.partitionBy(key, order, "_sub").orderBy("_at", *tiebreak).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns(

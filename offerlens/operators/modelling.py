@@ -2,10 +2,9 @@
 search, final fit and scoring.
 
 Fits are MLlib estimators, so each one is distributed over the rows. Independent
-fits (folds, model families, trials of one search round) are submitted from a
-small thread pool so their Spark jobs overlap on the cluster, the way MLlib's own
-``CrossValidator`` parallelises. Only model-sized values (importances, one AUC
-per fold) come back to the Spark driver.
+fits (folds, model families, trials of one search round) go through one bounded
+pool, :func:`fit_all`, so their Spark jobs overlap on the cluster. Only model-sized
+values (importances, one AUC per fold) come back to the Spark driver.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ import random
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from queue import SimpleQueue
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from pyspark.storagelevel import StorageLevel
@@ -37,6 +37,44 @@ from offerlens.operators.sampling import class_counts, undersample
 
 LABEL = "target_converted"
 FEATURES = "features"
+FITS_AT_ONCE = 10  # each fit holds its own copy of the training rows while it runs
+FIT_ROWS = 100_000  # rows of one task of a fit
+
+
+def fit_all(spark: SparkSession, fits: Sequence[Callable[[], object]], at_once: int = FITS_AT_ONCE) -> list:
+    """Results of independent fits, in order, with at most ``at_once`` of them running.
+
+    Each running fit has a scheduler pool of its own: with ``spark.scheduler.mode=FAIR`` they share the
+    executors evenly, so short fits do not wait for long ones. The first error stops those that have not begun.
+    """
+    free = SimpleQueue()
+    for i in range(at_once):
+        free.put(f"fit-{i}")
+
+    def run(fit: Callable[[], object]) -> object:
+        pool = free.get()
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", pool)
+        try:
+            return fit()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
+            free.put(pool)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(at_once, len(fits)))) as threads:
+        running = [threads.submit(run, fit) for fit in fits]
+        try:
+            return [r.result() for r in running]
+        except BaseException:
+            threads.shutdown(wait=False, cancel_futures=True)
+            raise
+
+
+def dealt_for_fits(df: DataFrame, key: str) -> DataFrame:
+    """Rows dealt out by ``key`` into as many partitions as their number calls for.
+
+    A fit runs several small jobs per tree, so a task too many costs more than it saves.
+    """
+    return df.repartition(max(1, -(-df.count() // FIT_ROWS)), key)
 
 
 class IncompleteFeatures(ValueError):
@@ -109,8 +147,8 @@ def importance_ranking(
 
     One row per candidate: ``importance`` (share of the total, 6 places), ``rank``
     (1 = most important, ties in candidate order) and ``selected`` (unrounded
-    importance ``>= threshold`` when ``inclusive`` else ``> threshold``). Rows with
-    a null in a candidate are left out of the fit.
+    importance ``>= threshold`` when ``inclusive`` else ``> threshold``). Nulls in
+    candidates count as 0.
     """
     require_columns(train, list(candidates) + [label])
     rows = complete(train, candidates).select(*candidates, F.col(label).cast("double").alias(label))
@@ -236,7 +274,7 @@ class FoldResult:
     n_eval_rows: int
 
 
-def cross_validate(
+def fold_fits(
     encoded: DataFrame,
     make_estimator: Callable[[], object],
     *,
@@ -244,13 +282,12 @@ def cross_validate(
     undersample_fit: bool = False,
     sample_seed: int = 96,
     output: str = "probability",
-    parallelism: int = 5,
     fail_on_degenerate: bool = True,
-) -> list[FoldResult]:
-    """Grouped k-fold AUC. ``encoded`` holds ``features``, the label and ``fold`` (per account).
+) -> list[Callable[[], FoldResult]]:
+    """The fits of a grouped k-fold cross-validation, to be run by :func:`fit_all`.
 
-    For each fold: fit on the other folds (optionally undersampled), score the
-    held-out fold, and take the exact AUC. Folds run concurrently.
+    ``encoded`` holds ``features``, the label and ``fold`` (per account). Each one fits on the other folds (optionally
+    undersampled), scores the held-out fold, and takes the exact AUC.
     """
     scorer = _probability if output == "probability" else _raw_positive
     data = encoded.withColumn(LABEL, F.col(LABEL).cast("double"))
@@ -272,8 +309,13 @@ def cross_validate(
         auc = roc_auc(scorer(model, eval_rows)).first().auc
         return FoldResult(fold, None if auc is None else float(auc), n_fit, n_eval)
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
-        return list(pool.map(one, range(k)))
+    return [partial(one, fold) for fold in range(k)]
+
+
+def mean_auc(folds: Sequence[FoldResult]) -> float | None:
+    """Mean over the folds; null if one of them has no AUC."""
+    aucs = [f.auc for f in folds]
+    return None if None in aucs else sum(aucs) / len(aucs)
 
 
 def with_row_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -314,7 +356,10 @@ def propose(space: SearchSpace, rng: random.Random, done: list[tuple[GbtParams,
 
 
 def first_trees(model, n: int):
-    """The boosted-tree model made of the first ``n`` trees: what fitting ``n`` rounds would give."""
+    """The boosted-tree model made of the first ``n`` trees: what fitting ``n`` rounds would give.
+
+    Builds the shorter model in the driver's JVM, so it needs a classic session, not a Spark Connect one.
+    """
     from pyspark.ml.classification import GBTClassificationModel
 
     java = model._java_obj
@@ -336,47 +381,36 @@ def _gateway():
     return SparkContext._active_spark_context._jvm, SparkContext._active_spark_context._gateway
 
 
-def tune(
-    encoded: DataFrame,
-    *,
-    n_trials: int = 30,
-    seed: int = 42,
-    space: SearchSpace = SearchSpace(),
-    batch: int = 5,
-    k: int = 5,
-    parallelism: int = 5,
-) -> list[tuple[int, GbtParams, float | None, str]]:
-    """Seeded search over boosted-tree settings; each trial scored by grouped k-fold mean AUC.
-
-    The trials of one round share depth and step. Boosting adds trees one by one, so the longest of
-    them holds the others: each fold is fitted once per round and scored at every trial's number of
-    trees, all folds in one pass. Returns (trial, params, mean_auc, state); a trial whose folds
-    cannot all be scored is ``failed``. Errors of the fits themselves stop the search.
+Trial = tuple[GbtParams, float | None]
+
+
+def search_round(
+    encoded: DataFrame, done: Sequence[Trial], *, number: int, explore: bool, seed: int = 42, space: SearchSpace = SearchSpace(), pairs: int = 2, size: int = 5, k: int = 5
+) -> list[Trial]:
+    """One round of a seeded search over boosted-tree settings: ``pairs`` pairs of depth and step with ``size`` numbers of trees each.
+
+    Each trial is scored by its mean AUC over ``k`` grouped folds; null if a fold cannot be scored. The trials depend on the seed, the
+    round's ``number`` and the trials ``done`` before it alone, so a search can go on from saved rounds.
+    Boosting adds trees one by one, so the longest trial of a pair holds the others: each fold is fitted once per
+    pair and scored at every trial's number of trees, all folds in one pass.
     """
-    rng = random.Random(seed)
+    rng = random.Random(f"{seed}-{number}")
     data = encoded.withColumn(LABEL, F.col(LABEL).cast("double"))
-    results: list[tuple[int, GbtParams, float | None, str]] = []
-    while len(results) < n_trials:
-        done = [(p, auc) for _, p, auc, _ in results if auc is not None]
-        trials = propose(space, rng, done, len(results) < n_trials // 3, min(batch, n_trials - len(results)))
-        longest = max(trials, key=lambda p: p.max_iter)
-
-        def scored(fold: int) -> DataFrame:
-            model = gbt(longest).fit(data.filter(F.col("fold") != fold))
-            rows = data.filter(F.col("fold") == fold)
-            for i, p in enumerate(trials):
-                cut = first_trees(model, min(p.max_iter, model.getNumTrees))
-                rows = cut.setProbabilityCol(f"p{i}").setRawPredictionCol("").setPredictionCol("").transform(rows)
-            scores = [F.struct(F.lit(i).alias("trial"), vector_to_array(F.col(f"p{i}"))[1].alias("score")) for i in range(len(trials))]
-            label = F.col(LABEL).cast("int").alias("label")
-            return rows.select(label, F.lit(fold).alias("fold"), F.inline(F.array(*scores)))
-
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
-            folds = list(pool.map(scored, range(k)))
-        aucs: dict[int, list[float | None]] = {i: [] for i in range(len(trials))}
-        for r in roc_auc_by(reduce(DataFrame.unionAll, folds), ["trial", "fold"]).collect():
-            aucs[r.trial].append(r.auc)
-        for i, p in enumerate(trials):
-            whole = len(aucs[i]) == k and None not in aucs[i]
-            results.append((len(results) + 1, p, sum(aucs[i]) / k if whole else None, "complete" if whole else "failed"))
-    return results
+    known = [(p, auc) for p, auc in done if auc is not None]
+    groups = [propose(space, rng, known, explore, size) for _ in range(pairs)]
+    trials = [p for group in groups for p in group]
+
+    def scored(first: int, group: list[GbtParams], fold: int) -> DataFrame:
+        model = gbt(max(group, key=lambda p: p.max_iter)).fit(data.filter(F.col("fold") != fold))
+        rows = data.filter(F.col("fold") == fold)
+        for i, p in enumerate(group):
+            cut = first_trees(model, min(p.max_iter, model.getNumTrees))
+            rows = cut.setProbabilityCol(f"p{i}").setRawPredictionCol("").setPredictionCol("").transform(rows)
+        scores = [F.struct(F.lit(first + i).alias("trial"), vector_to_array(F.col(f"p{i}"))[1].alias("score")) for i in range(len(group))]
+        return rows.select(F.col(LABEL).cast("int").alias("label"), F.lit(fold).alias("fold"), F.inline(F.array(*scores)))
+
+    fits = [partial(scored, g * size, group, fold) for g, group in enumerate(groups) for fold in range(k)]
+    aucs: dict[int, list[float | None]] = {i: [] for i in range(len(trials))}
+    for r in roc_auc_by(reduce(DataFrame.unionAll, fit_all(encoded.sparkSession, fits)), ["trial", "fold"]).collect():
+        aucs[r.trial].append(r.auc)
+    return [(p, sum(aucs[i]) / k if len(aucs[i]) == k and None not in aucs[i] else None) for i, p in enumerate(trials)]

@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.session import new_run_dir
+from offerlens.session import stored
 
 DEFAULT_BUCKETS = 1024
 
@@ -50,9 +50,11 @@ def prefix_sums(
     With ``partition_cols`` the sums restart in each group of those columns, and
     ``order_cols`` need only be unique within a group. A large group still spreads
     over many buckets, so no task holds a whole group.
+
+    ``df`` is written once, as the edges of the buckets and the sums are both read from it. Callers reduce their rows first.
     """
     parts = list(partition_cols)
-    b = _order_buckets(df, order_cols[0], n_buckets)
+    b = _order_buckets(stored(df, "running-totals"), order_cols[0], n_buckets)
     totals = b.groupBy(*parts, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
     over_buckets = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(*parts)
@@ -87,12 +89,10 @@ def numbered(df: DataFrame, order_cols: Sequence[str], within: Sequence[str] = (
     large group nor a value that many rows share ends up in one task. Nulls come first, and null groups are groups.
     Rows that are equal in all these columns have neighbouring positions.
     """
-    spark, keys = df.sparkSession, [*within, *order_cols]
-    path = new_run_dir(spark, "ordered")
+    keys = [*within, *order_cols]
     laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
-    laid_out.write.parquet(path)
     # The upper bits of the generated number are the partition's, the lower ones count its rows.
-    rows = spark.read.schema(laid_out.schema).parquet(path).withColumn("_part", F.shiftright("_at", 33))
+    rows = stored(laid_out, "ordered").withColumn("_part", F.shiftright("_at", 33))
     spans = rows.groupBy(*within, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = spans.select(

@@ -28,11 +28,13 @@ import csv
 import io
 import json
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import evaluation as ev
@@ -45,7 +47,7 @@ from offerlens.schemas import ENGINEERED_FEATURES
 from offerlens.session import input_fingerprint, path_exists, publish, read_text, store_dir, write_text
 from offerlens.sources import read_stage, source_path, write_stage
 
-ARTIFACT_VERSION = "2"
+ARTIFACT_VERSION = "3"
 MODEL_SOURCES = ("offers", "profiles", "account_events", "feature_roles")
 
 SPLIT_SEED = 96
@@ -65,6 +67,8 @@ FINAL_PARAMS = ml.GbtParams(max_depth=6, max_iter=42, step_size=0.167304, max_bi
 
 TUNING_TRIALS = 30
 TUNING_SEED = 42
+PAIRS_PER_ROUND = 2  # pairs of depth and step tried at the same time
+TREE_COUNTS = 5  # numbers of trees tried with each pair
 
 # Columns that identify a processed row exactly: an account's rows are numbered by its history.
 # Sums and ratios would not do, as their last digits depend on the order of addition.
@@ -152,22 +156,21 @@ def with_row_key(df: DataFrame) -> DataFrame:
     return ml.with_row_key(df, ROW_IDENTITY)
 
 
+def _encoded_rows(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
+    return encoder.transform(rows).select(vector_to_array(F.col(ml.FEATURES)).alias("features"), F.col(LABEL).cast("int").alias(LABEL))
+
+
 def encoded_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Publish the fitted encoder, and the encoded train rows."""
+    """Publish the fitted encoder, and the encoded train rows with 0 in the place of nulls."""
     final = f"{artifact_root(spark, tables_dir)}/encoding"
 
     def build(out: str) -> None:
         features = kept_features(spark, tables_dir)
-        train = train_rows(spark, tables_dir)
-        rows = ml.complete(train, features)
+        rows = ml.complete(train_rows(spark, tables_dir), features)
         encoder = ml.encode(rows, features)
         encoder.save(f"{out}/encoder")
         write_text(spark, f"{out}/features.txt", "\n".join(ml.model_feature_names(encoder)))
-        encoded = PipelineModel.load(f"{out}/encoder").transform(rows)
-        write_stage(
-            encoded.select(vector_to_array(F.col(ml.FEATURES)).alias("features"), F.col(LABEL).cast("int").alias(LABEL)),
-            f"{out}/encoded",
-        )
+        write_stage(_encoded_rows(PipelineModel.load(f"{out}/encoder"), rows), f"{out}/encoded")
 
     return materialise(spark, final, build)
 
@@ -188,13 +191,18 @@ def final_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return PipelineModel.load(f"{final_model_dir(spark, tables_dir)}/model")
 
 
-def score_rows(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...], on_null: str = "fill") -> DataFrame:
+def score_rows(
+    model: PipelineModel, rows: DataFrame, keep: tuple[str, ...], on_null: str = "fill", nulls: Observation | None = None
+) -> DataFrame:
     """Score every row; nulls in the model's features are settled as in :func:`ml.complete`.
 
-    The ``keep`` columns come back as they were.
+    The ``keep`` columns come back as they were. ``nulls``, if given, counts in the scoring pass itself: after any action on the result,
+    ``nulls.get`` has ``rows`` and ``rows_with_nulls``.
     """
     features = ml.model_feature_names(model)
     ml.require_columns(rows, features)
+    if nulls is not None:
+        rows = rows.observe(nulls, F.count(F.lit(1)).alias("rows"), F.count_if(~ml.null_free(features)).alias("rows_with_nulls"))
     scored = ml.score(model, ml.complete(rows.withColumn("_kept", F.struct(*keep)), features, on_null), ("_kept",))
     return scored.select(*[F.col("_kept").getField(c).alias(c) for c in keep], "prob_1", "prediction")
 
@@ -290,9 +298,16 @@ def select_features_for_artifacts(spark: SparkSession, tables_dir: str) -> DataF
     return _ranking(spark, tables_dir, "artifacts")
 
 
-def encode_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The kept features of every train row as one double array, with the label."""
-    return read_stage(spark, f"{encoded_dir(spark, tables_dir)}/encoded")
+def encode_training_table(spark: SparkSession, tables_dir: str, on_null: str = "fill") -> DataFrame:
+    """The kept features of every train row as one double array, with the label.
+
+    Nulls in features count as 0; with ``on_null="fail"`` the first one stops the job.
+    """
+    saved = encoded_dir(spark, tables_dir)
+    if on_null == "fill":
+        return read_stage(spark, f"{saved}/encoded")
+    rows = ml.complete(train_rows(spark, tables_dir), kept_features(spark, tables_dir), on_null)
+    return _encoded_rows(PipelineModel.load(f"{saved}/encoder"), rows)
 
 
 # ------------------------------------------------------------------ cross-validation and tuning
@@ -304,7 +319,7 @@ def _cv_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = ml.complete(_train_with_folds(spark, tables_dir), features)
     encoder = PipelineModel.load(f"{encoded_dir(spark, tables_dir)}/encoder")
     enc = encoder.transform(rows).select(ml.FEATURES, F.col(LABEL).cast("double").alias(LABEL), "fold", "_row_key")
-    return ml.cached(enc)
+    return ml.cached(ml.dealt_for_fits(enc, "_row_key"))
 
 
 COMPARED_MODELS = ("DT", "RF", "GBT")
@@ -315,28 +330,23 @@ def compare_models_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean grouped five-fold AUC of DT, RF and GBT, each without and with undersampling."""
     data = _cv_frame(spark, tables_dir)
     cells = [(name, setting) for name in COMPARED_MODELS for setting in SETTINGS]
-
-    def run(cell: tuple[str, str]) -> tuple[str, str, float | None, int]:
-        name, setting = cell
-        folds = ml.cross_validate(
+    fits = [
+        fit
+        for name, setting in cells
+        for fit in ml.fold_fits(
             data,
-            lambda: ml.model_family(name, SAMPLE_SEED),
+            partial(ml.model_family, name, SAMPLE_SEED),
             k=N_FOLDS,
             undersample_fit=setting == "manual_sampling",
             sample_seed=SAMPLE_SEED,
             output="raw",
         )
-        aucs = [f.auc for f in folds]
-        mean = None if any(a is None for a in aucs) else sum(aucs) / len(aucs)
-        return name, setting, mean, len(folds)
-
-    # The cells are independent; their fits are submitted together so the
-    # executors stay busy between the many small jobs of each fit.
+    ]
     try:
-        with ThreadPoolExecutor(max_workers=len(cells)) as pool:
-            out = list(pool.map(run, cells))
+        folds = ml.fit_all(spark, fits)
     finally:
         data.unpersist()
+    out = [(*cell, ml.mean_auc(folds[i * N_FOLDS : (i + 1) * N_FOLDS]), N_FOLDS) for i, cell in enumerate(cells)]
     return spark.createDataFrame(out, "model string, setting string, mean_auc double, n_folds int")
 
 
@@ -352,43 +362,61 @@ def group_cross_validate_gbt(
     data = _cv_frame(spark, tables_dir)
     params = ml.GbtParams(max_depth=max_depth, max_iter=max_iter, step_size=step_size, seed=96)
     try:
-        folds = ml.cross_validate(
-            data, lambda: ml.gbt(params), k=N_FOLDS, undersample_fit=undersample, sample_seed=SAMPLE_SEED
-        )
+        fits = ml.fold_fits(data, lambda: ml.gbt(params), k=N_FOLDS, undersample_fit=undersample, sample_seed=SAMPLE_SEED)
+        folds = ml.fit_all(spark, fits)
     finally:
         data.unpersist()
     rows = [(f.fold, f.auc, f.n_fit_rows, f.n_eval_rows) for f in folds]
-    aucs = [f.auc for f in folds]
-    mean = None if any(a is None for a in aucs) else sum(aucs) / len(aucs)
-    rows.append((None, mean, None, None))
+    rows.append((None, ml.mean_auc(folds), None, None))
     return spark.createDataFrame(rows, "fold int, auc double, n_fit_rows bigint, n_eval_rows bigint")
 
 
+def search_settings(spark: SparkSession, root: str, data: Callable[[], DataFrame], n_rounds: int, **search) -> list[ml.Trial]:
+    """All trials of a search over boosted-tree settings, whose finished rounds are saved one by one below ``root``.
+
+    A search that was stopped goes on with the first round that is not there. ``data`` gives the encoded rows and is called only if a
+    round is missing; ``search`` are settings of :func:`offerlens.operators.modelling.search_round`.
+    """
+    trials: list[ml.Trial] = []
+    rows: list[DataFrame] = []
+
+    def build(number: int, out: str) -> None:
+        if not rows:
+            rows.append(data())
+        found = ml.search_round(rows[0], trials, number=number, explore=3 * number < n_rounds, **search)
+        write_text(spark, f"{out}/trials.json", json.dumps([[asdict(p), auc] for p, auc in found]))
+
+    try:
+        for number in range(n_rounds):
+            saved = materialise(spark, f"{root}/round-{number}", partial(build, number))
+            trials += [(ml.GbtParams(**p), auc) for p, auc in json.loads(read_text(spark, f"{saved}/trials.json"))]
+    finally:
+        for r in rows:
+            r.unpersist()
+    return trials
+
+
 def tuning_dir(spark: SparkSession, tables_dir: str) -> str:
     """Publish the tuning trials (CSV with a header) and the best parameters (JSON)."""
     final = f"{artifact_root(spark, tables_dir)}/tuning"
 
     def build(out: str) -> None:
-        data = _cv_frame(spark, tables_dir)
-        try:
-            trials = ml.tune(data, n_trials=TUNING_TRIALS, seed=TUNING_SEED, k=N_FOLDS)
-        finally:
-            data.unpersist()
-        complete = [t for t in trials if t[3] == "complete"]
-        best = max(complete, key=lambda t: (t[2], -t[0]))[0] if complete else None
+        n_rounds = TUNING_TRIALS // (PAIRS_PER_ROUND * TREE_COUNTS)
+        trials = search_settings(
+            spark, f"{final}-rounds", partial(_cv_frame, spark, tables_dir), n_rounds, seed=TUNING_SEED, pairs=PAIRS_PER_ROUND, size=TREE_COUNTS, k=N_FOLDS
+        )
+        best = max((i for i, (_, auc) in enumerate(trials) if auc is not None), key=lambda i: (trials[i][1], -i), default=None)
         buf = io.StringIO()
         w = csv.writer(buf, lineterminator="\n")
         w.writerow(["trial", "max_depth", "max_iter", "step_size", "mean_auc", "state", "best"])
-        for n, p, auc, state in trials:
-            w.writerow([n, p.max_depth, p.max_iter, repr(p.step_size), "" if auc is None else repr(auc), state, n == best])
+        for i, (p, auc) in enumerate(trials):
+            state = "failed" if auc is None else "complete"
+            w.writerow([i + 1, p.max_depth, p.max_iter, repr(p.step_size), "" if auc is None else repr(auc), state, i == best])
         write_text(spark, f"{out}/trials.csv", buf.getvalue())
         if best is not None:
-            p = trials[best - 1][1]
-            write_text(
-                spark,
-                f"{out}/best_params.json",
-                json.dumps({"maxDepth": p.max_depth, "maxIter": p.max_iter, "stepSize": p.step_size}),
-            )
+            p = trials[best][0]
+            settings = {"maxDepth": p.max_depth, "maxIter": p.max_iter, "stepSize": p.step_size}
+            write_text(spark, f"{out}/best_params.json", json.dumps(settings))
 
     return materialise(spark, final, build)
 
@@ -436,9 +464,12 @@ def engineered_importance_share(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def score_test_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every test row with the final model's conversion probability, predicted class and label."""
-    scored = score_rows(final_model(spark, tables_dir), test_rows(spark, tables_dir), (*ROW_KEY, LABEL))
+def score_test_set(spark: SparkSession, tables_dir: str, on_null: str = "fill", nulls: Observation | None = None) -> DataFrame:
+    """Every test row with the final model's conversion probability, predicted class and label.
+
+    ``on_null`` and ``nulls`` settle and count nulls in features, see :func:`score_rows`.
+    """
+    scored = score_rows(final_model(spark, tables_dir), test_rows(spark, tables_dir), (*ROW_KEY, LABEL), on_null, nulls)
     return scored.select(*ROW_KEY, "prob_1", "prediction", F.col(LABEL).cast("int").alias("label"))
 
 
@@ -509,9 +540,14 @@ def final_model_training_report(spark: SparkSession, tables_dir: str) -> DataFra
     return ev.classification_report(scored)
 
 
-def score_raw_events(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Raw sources to processed purchase rows, each scored by the saved final model."""
+def score_raw_events(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, on_null: str = "fill", nulls: Observation | None = None
+) -> DataFrame:
+    """Raw sources to processed purchase rows, each scored by the saved final model.
+
+    ``on_null`` and ``nulls`` settle and count nulls in features, see :func:`score_rows`.
+    """
     model = PipelineModel.load(model_path) if model_path else final_model(spark, tables_dir)
     processed = build_features(interim_rows(spark, tables_dir))
-    scored = score_rows(model, processed, (*ROW_KEY, LABEL))
+    scored = score_rows(model, processed, (*ROW_KEY, LABEL), on_null, nulls)
     return scored.select(*ROW_KEY, F.col(LABEL).cast("int").alias(LABEL), "prob_1", "prediction")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import attribution, cleaning, conversions, history
-from offerlens.session import new_run_dir
+from offerlens.session import store_dir
 from offerlens.sources import read_source, read_stage, write_stage
 
 
@@ -50,19 +51,22 @@ def processed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.build_features(interim_rows(spark, tables_dir))
 
 
+def stage_home(spark: SparkSession, tables_dir: str) -> str:
+    """The folder that holds the stage tables of one tables folder, in every run."""
+    return store_dir(spark, "stages", hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def build_interim_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the interim table and return it as read back (stable ``index`` values)."""
-    out = out_dir or new_run_dir(spark, "interim")
-    write_stage(interim_rows(spark, tables_dir), f"{out}/interim")
-    return read_stage(spark, f"{out}/interim")
+    """Replace the interim table and return it as read back (stable ``index`` values)."""
+    out = out_dir or stage_home(spark, tables_dir)
+    return read_stage(spark, write_stage(interim_rows(spark, tables_dir), f"{out}/interim"))
 
 
 def build_processed_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the interim table, add the history features to it, write the processed table."""
-    out = out_dir or new_run_dir(spark, "processed")
+    """Replace the interim table, then the processed table: its rows with the history features."""
+    out = out_dir or stage_home(spark, tables_dir)
     interim = build_interim_table(spark, tables_dir, out)
-    write_stage(history.build_features(interim), f"{out}/processed")
-    return read_stage(spark, f"{out}/processed")
+    return read_stage(spark, write_stage(history.build_features(interim), f"{out}/processed"))
 
 
 def dedup_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,9 +41,22 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{_ROOT_NAME}/runs/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back, so that it is computed once."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder below the checkpoint root, for artifacts reused across jobs."""
-    return "/".join([checkpoint_root(spark), _ROOT_NAME, *parts])
+    """A stable folder for artifacts reused across jobs.
+
+    It lies right below the folder that ``spark.checkpoint.dir`` names, so that later sessions find what earlier ones
+    saved (Spark gives every session a folder of its own for checkpoints). Without that setting
+    artifacts live as long as the session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), _ROOT_NAME, *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -109,6 +122,18 @@ def publish(spark: SparkSession, staged: str, final: str) -> str:
     return final
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the calling process has made."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> str:
     """Write a small text file (a column list, parameters as JSON) on any Hadoop file system."""
     fs, hpath = _fs(spark, path)

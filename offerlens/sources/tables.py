@@ -2,14 +2,21 @@
 
 Raw sources are read with declared schemas, the nested payload included, from
 Parquet (the default) or from JSON as the raw archive ships it. Stage tables are
-written as Parquet into folders the caller or the run owns.
+written as Parquet, one folder per version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.schemas import SOURCES
+from offerlens.session import list_names, remove_own, write_text
+
+KEPT_VERSIONS = 3
+
+_written: list[tuple[str, str]] = []  # versions of stage tables that this process has written
 
 
 def source_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -32,18 +39,39 @@ def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stage table written by :func:`write_stage`."""
-    return spark.read.parquet(path)
+    """Read the current version of a stage table written by :func:`write_stage`."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path}/{versions[-1].partition('.')[2]}" if versions else path)
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a stage table as Parquet, replacing any earlier version at ``path``.
+    """Write a stage table as Parquet, in place of an earlier version at ``path``.
 
-    Callers pass folders their own run allocated (see ``offerlens.session.new_run_dir``),
-    so the replacement never touches data the run did not create.
+    Each version has a folder of its own below ``path``. Once it is whole, an empty file in ``_versions`` makes it the
+    current one, in a single step: readers see the earlier table or the new one, never parts of either. A table may thus
+    be computed from its own earlier version.
+
+    The ``KEPT_VERSIONS`` newest versions stay, for readers that have begun. Of older ones, those written by this process are
+    removed; what other runs wrote is theirs to remove.
     """
-    writer = df.write.mode("overwrite")
+    spark, folder = df.sparkSession, f"data-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{folder}")
+    versions = _versions(spark, path)
+    number = int(versions[-1].partition(".")[0]) + 1 if versions else 1
+    name = f"{number:012d}.{folder}"
+    write_text(spark, f"{path}/_versions/{name}", "")
+    _written.append((path, name))
+    for old in [*versions, name][:-KEPT_VERSIONS]:
+        if (path, old) in _written:
+            _written.remove((path, old))
+            remove_own(spark, f"{path}/_versions/{old}")
+            remove_own(spark, f"{path}/{old.partition('.')[2]}")
     return path
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished versions of a stage table, oldest first."""
+    return sorted(n for n in list_names(spark, f"{path}/_versions") if not n.startswith("."))

@@ -5,12 +5,16 @@ from __future__ import annotations
 
 import math
 import os
+import time
+from functools import partial
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from offerlens.operators import modelling as ml
+from offerlens.operators.encoding import numeric_candidates
 from offerlens.plans import modelling, stages
 
 
@@ -173,12 +177,107 @@ def test_raw_event_scores_cover_every_purchase(spark, tables_dir):
     assert scored.count() == stages.processed_rows(spark, tables_dir).count()
 
 
-def test_tuning_search_is_repeatable(spark, tables_dir):
-    data = modelling._cv_frame(spark, tables_dir)
-    try:
-        a = ml.tune(data, n_trials=3, seed=7, batch=3, k=2, parallelism=3)
-        b = ml.tune(data, n_trials=3, seed=7, batch=3, k=2, parallelism=3)
-    finally:
-        data.unpersist()
-    assert [t[1] for t in a] == [t[1] for t in b]
-    assert [t[2] for t in a] == pytest.approx([t[2] for t in b])
+def test_search_goes_on_where_it_was_stopped(spark, tables_dir, tmp_path, monkeypatch):
+    begun = []
+    plain = ml.search_round
+
+    def counted(*args, number, **kw):
+        begun.append(number)
+        if number == 1 and len(begun) == 2:
+            raise KeyboardInterrupt
+        return plain(*args, number=number, **kw)
+
+    monkeypatch.setattr(ml, "search_round", counted)
+    space = ml.SearchSpace(max_depth=(2, 3), max_iter=(2, 4))
+    search = lambda at: modelling.search_settings(
+        spark, f"{tmp_path}/{at}", lambda: modelling._cv_frame(spark, tables_dir), 2, seed=7, space=space, pairs=1, size=2, k=2
+    )
+    with pytest.raises(KeyboardInterrupt):
+        search("stopped")
+    trials = search("stopped")
+    assert begun == [0, 1, 1]
+    whole = search("whole")
+    assert len(trials) == 4 and [p for p, _ in trials] == [p for p, _ in whole]
+    assert [auc for _, auc in trials] == pytest.approx([auc for _, auc in whole])
+    assert search("whole") == whole and begun == [0, 1, 1, 0, 1]
+
+
+def test_fits_share_one_bounded_pool(spark):
+    running, most = [], []
+
+    def fit(i: int) -> int:
+        running.append(i)
+        most.append(len(running))
+        assert spark.sparkContext.getLocalProperty("spark.scheduler.pool").startswith("fit-")
+        time.sleep(0.02)
+        running.remove(i)
+        return i * i
+
+    assert ml.fit_all(spark, [partial(fit, i) for i in range(12)], at_once=3) == [i * i for i in range(12)]
+    assert max(most) <= 3
+
+
+def test_cross_validation_reports(spark, tables_dir):
+    folds = modelling.group_cross_validate_gbt(spark, tables_dir, max_depth=2, max_iter=2).collect()
+    assert [r.fold for r in folds] == [0, 1, 2, 3, 4, None]
+    n_train = modelling.train_rows(spark, tables_dir).count()
+    assert all(r.n_fit_rows + r.n_eval_rows == n_train for r in folds[:5]) and sum(r.n_eval_rows for r in folds[:5]) == n_train
+    assert folds[5].auc == pytest.approx(sum(r.auc for r in folds[:5]) / 5)
+    compared = modelling.compare_models_cv(spark, tables_dir).collect()
+    assert {(r.model, r.setting) for r in compared} == {(m, s) for m in ("DT", "RF", "GBT") for s in ("original", "manual_sampling")}
+    assert all(0.5 < r.mean_auc <= 1 and r.n_folds == 5 for r in compared)
+
+
+def test_nulls_in_features_are_filled_counted_or_refused(spark, tables_dir):
+    features = modelling.kept_features(spark, tables_dir)
+    expected = modelling.test_rows(spark, tables_dir).filter(~ml.null_free(features)).count()
+    nulls = Observation()
+    scored = modelling.score_test_set(spark, tables_dir, nulls=nulls).collect()
+    assert expected > 0 and nulls.get == {"rows": len(scored), "rows_with_nulls": expected}
+    assert all(r.prob_1 is not None for r in scored)
+    with pytest.raises(Exception, match="null in feature"):
+        modelling.score_test_set(spark, tables_dir, on_null="fail").collect()
+
+
+def test_encoded_rows_fill_or_refuse_nulls(spark, tables_dir):
+    features = modelling.kept_features(spark, tables_dir)
+    train = modelling.train_rows(spark, tables_dir)
+    rows = modelling.encode_training_table(spark, tables_dir).collect()
+    wanted = [(*[0.0 if r[c] is None else float(r[c]) for c in features], r[modelling.LABEL]) for r in train.select(*features, modelling.LABEL).collect()]
+    assert sorted((*r.features, r[modelling.LABEL]) for r in rows) == sorted(wanted)
+    with pytest.raises(Exception, match="null in feature"):
+        modelling.encode_training_table(spark, tables_dir, on_null="fail").collect()
+
+
+def test_numeric_candidates_leave_out_text_label_and_auxiliary_columns(spark):
+    roles = [("amount", None, None), ("reg_day", True, None), ("gone", None, True), ("gender", None, None), ("target_converted", None, None), ("days", None, None)]
+    roles = spark.createDataFrame(roles, "feature string, auxiliar boolean, hard_remove boolean")
+    schema = spark.createDataFrame([], "gender string, days int, target_converted int, reg_day int, gone double, unlisted double, amount double, id long").schema
+    found = numeric_candidates(spark, schema, roles).collect()
+    assert [tuple(r) for r in found] == [("days", "int", 2), ("amount", "double", 7)]
+
+
+def test_reports_at_thresholds_equal_plain_counts(spark, tables_dir):
+    def report(rows: list[tuple[int, int]]) -> dict:
+        out = {}
+        for c in (0, 1):
+            hit = sum(y == p == c for y, p in rows)
+            said, real = sum(p == c for _, p in rows), sum(y == c for y, _ in rows)
+            out[str(c)] = (hit / said if said else 0, hit / real if real else 0, real)
+        return out
+
+    scored = [(r.label, r.prob_1) for r in modelling.score_test_set(spark, tables_dir).collect()]
+    f1 = lambda t: (lambda tp, said, real: 2 * tp / (said + real))(sum(y for y, s in scored if s >= t), sum(s >= t for _, s in scored), sum(y for y, _ in scored))
+    best = max(f1(t) for t in {s for _, s in scored})
+    got = modelling.campaign_threshold_report(spark, tables_dir).collect()
+    threshold = got[0].threshold
+    assert f1(threshold) == pytest.approx(best)
+    train = modelling.score_rows(modelling.final_model(spark, tables_dir), modelling.train_rows(spark, tables_dir), (modelling.LABEL,)).collect()
+    for rows, found in (
+        ([(y, int(s >= threshold)) for y, s in scored], got),
+        ([(r[modelling.LABEL], int(r.prediction)) for r in train], modelling.final_model_training_report(spark, tables_dir).collect()),
+    ):
+        wanted = report(rows)
+        for r in found:
+            if r["class"] in wanted:
+                assert (r.precision, r.recall, r.support) == pytest.approx(wanted[r["class"]], abs=1e-4)

@@ -9,9 +9,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from offerlens.operators.conversions import interim_plan
+from offerlens.plans import stages
 from offerlens.schemas import SOURCES
 from offerlens.sources import landing
-from offerlens.sources.tables import read_json, read_source
+from offerlens.sources.tables import KEPT_VERSIONS, read_json, read_source, read_stage, write_stage
 from oracle import norm
 
 
@@ -65,3 +66,26 @@ def test_top_level_array_gives_one_row_per_element(spark):
     rows = read_json(spark, d, SOURCES["offers"]).orderBy("id").collect()
     assert [r.id for r in rows] == ["a", "b"]
     assert rows[0].channels == ["web"] and rows[1].channels is None
+
+
+def test_a_new_version_replaces_a_stage_table_in_one_step(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    write_stage(spark.range(3), path)
+    before = read_stage(spark, path)
+    write_stage(before.selectExpr("id + 10 as id"), path)  # from its own earlier version
+    assert sorted(r.id for r in before.collect()) == [0, 1, 2]  # a reader that had begun
+    assert sorted(r.id for r in read_stage(spark, path).collect()) == [10, 11, 12]
+    spark.range(1).write.parquet(f"{path}/data-unfinished")  # a run that was stopped before it was done
+    assert read_stage(spark, path).count() == 3
+    for n in range(4, 8):
+        write_stage(spark.range(n), path)
+    assert read_stage(spark, path).count() == 7
+    assert len(os.listdir(f"{path}/_versions")) <= 2 * KEPT_VERSIONS  # with checksum files
+    assert len([f for f in os.listdir(path) if f.startswith("data-")]) == KEPT_VERSIONS + 1
+
+
+def test_building_twice_leaves_one_table(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    first = stages.build_interim_table(spark, tables_dir).count()
+    assert stages.build_interim_table(spark, tables_dir).count() == first == stages.interim_rows(spark, tables_dir).count()
+    assert read_stage(spark, f"{stages.stage_home(spark, tables_dir)}/interim").count() == first
