@@ -13,6 +13,8 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,10 @@ from offerlens.llm.tables import read_table
 
 THRESHOLD = 0.1  # of the best path's ratio
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
+# A tag whose quotes are not closed ends at the next angle bracket.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(?:((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|[^>]*+(?:>|\Z))|<[!?][^>]*+(?:>|\Z)""", re.S
+)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _BLANKS = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？]")
@@ -43,6 +48,8 @@ _FURNITURE = set(
     "subscription signup login share sharing social related recommended recommendations comment comments reply replies disqus discussion "
     "pagination pager search widget copyright disclaimer complementary contentinfo".split()
 )
+#: Those among them that mark readers' comments.
+_COMMENTS = {"comment", "comments", "reply", "replies", "disqus", "discussion"}
 _PLACES = set(
     "site main page post article entry top bottom left right primary secondary global mobile desktop list area box container wrap wrapper section block "
     "bar inner outer header links buttons button icons form slot unit text module panel x".split()
@@ -52,72 +59,75 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 _CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body"}
 
 
-def _named_as_furniture(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+def _furniture_name(tag: str, attributes: str) -> str | None:
+    """The class, id or role that names an element as furniture, if one does."""
+    if tag in ("html", "body", "main") or "=" not in attributes:
+        return None
     for kind, *values in _NAMES.findall(attributes):
         if kind.lower() == "id" and re.fullmatch("h[1-6]", tag):  # the id of a heading tells its topic
             continue
         for name in "".join(values).split():
             words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
-            if words & _FURNITURE and words <= _FURNITURE | _PLACES and not (tag == "section" and kind.lower() == "id" and name.lower() == "discussion"):
-                return True
-    return False
-
-
-def _furniture(suspects: dict[int, tuple[int, ...]], articles: dict[int, tuple[str, tuple[int, ...]]], unlinked: Counter[int]) -> set[int]:
-    """Elements named like furniture that do not hold the page's content: neither its largest article or main element
-    nor most of its unlinked text (under key 0). An article of a quarter of that text counts as content beside comments."""
-    holders: set[int] = set()
-    for kind in ("main", "article"):
-        largest = max((a for a, (tag, _) in articles.items() if tag == kind), key=unlinked.__getitem__, default=None)
-        if largest and 4 * unlinked[largest] >= unlinked[0]:
-            holders.update(articles[largest][1])
-
-    def most(s: int) -> bool:
-        beside = (unlinked[a] for a, (_, around) in articles.items() if s not in around and a not in suspects[s])
-        return 2 * unlinked[s] > unlinked[0] and 4 * max(beside, default=0) < unlinked[0]
-
-    return {s for s in suspects if s not in holders and not most(s)}
-
-
-def _blocks(page: str) -> list[tuple[str, str, int, tuple[int, ...]]]:
-    """Text blocks outside the page's furniture: tag path, text, how many characters are links, and where each element
-    of the path begins in the page."""
-    blocks: list[tuple[str, str, int, tuple[int, ...], tuple[int, ...]]] = []
-    # Tag, its name in paths, whether it is surely furniture or lies in some, the numbers of the articles and
-    # of the elements named like furniture that it lies in or is, and where it begins.
-    stack: list[tuple[str, str, bool, tuple[int, ...], int]] = []
-    suspects: dict[int, tuple[int, ...]] = {}
-    articles: dict[int, tuple[str, tuple[int, ...]]] = {}
-    unlinked: Counter[int] = Counter()
+            if tag == "section" and kind.lower() == "id" and name.lower() == "discussion" or tag == "article" and not words & _COMMENTS:
+                continue
+            if words & _FURNITURE and words <= _FURNITURE | _PLACES:
+                return name
+    return None
+
+
+@dataclass
+class _Page:
+    """Elements of a page in the order of their start tags, and its blocks of text.
+
+    Element 0 is the page itself. Whatever a page looks like, it is read and judged in a few passes over these lists.
+    """
+
+    parent: list[int] = field(default_factory=lambda: [0])
+    tag: list[str] = field(default_factory=lambda: [""])
+    path: list[int] = field(default_factory=lambda: [0])
+    block: list[int] = field(default_factory=lambda: [0])  # the innermost block element around each
+    named: dict[int, str] = field(default_factory=dict)  # elements named like furniture
+    blocks: list[tuple[int, str, int]] = field(default_factory=list)  # innermost block element, text, linked characters
+    # Tag paths, each with the one it extends.
+    outer: list[int] = field(default_factory=lambda: [0])
+    step: list[str] = field(default_factory=lambda: [""])
+
+
+def _read(page: str) -> _Page:
+    """Elements and text of a page, without what is furniture by its tag."""
+    out, known = _Page(), {}
+    # Open elements, with whether each is or lies in furniture, an article, a link; and the innermost block element.
+    stack: list[tuple[int, bool, bool, bool, int]] = [(0, False, False, False, 0)]
+    opened: Counter[str] = Counter()
+    closable: list[int] = [-1]  # per open element: place in the stack of the innermost one that a start tag may end
     text: list[str] = []
     linked = 0
 
     def close() -> None:
         nonlocal linked
-        line = _BLANKS.sub(" ", html.unescape("".join(text))).strip()
-        if line:
-            around = stack[-1][3] if stack else ()
-            path = [(name, begin) for tag, name, _, _, begin in stack if tag not in _INLINE]
-            blocks.append(("/".join(name for name, _ in path), line, min(linked, len(line)), tuple(begin for _, begin in path), around))
-            for i in (0, *around):
-                unlinked[i] += max(0, len(line) - linked)
-        text.clear()
+        if text:
+            line = _BLANKS.sub(" ", html.unescape("".join(text))).strip()
+            if line:
+                out.blocks.append((stack[-1][4], line, min(linked, len(line))))
+            text.clear()
         linked = 0
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not (stack and stack[-1][2]):
+        if piece and not stack[-1][1]:
             text.append(piece)
-            if any(tag == "a" for tag, *_ in stack):
-                linked += len(piece)
+            linked += len(piece) * stack[-1][3]
+
+    def drop(place: int) -> None:
+        for element, *_ in stack[place:]:
+            opened[out.tag[element]] -= 1
+        del stack[place:], closable[place:]
 
     at = 0
     while match := _TOKEN.search(page, at):
         add(page[at : match.start()])
         at = match.end()
-        tag = (match[2] or "").lower()
+        tag, attributes = (match[2] or "").lower(), match[3] or ""
         if not tag:
             continue
         if tag not in _INLINE:
@@ -125,76 +135,150 @@ def _blocks(page: str) -> list[tuple[str, str, int, tuple[int, ...]]]:
         elif tag == "br":
             add(" ")
         if match[1]:
-            opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if opened is not None:
-                if any(t not in _INLINE for t, *_ in stack[opened:]):
+            if opened[tag]:
+                place = len(stack) - 1
+                while out.tag[stack[place][0]] != tag:
+                    place -= 1
+                if stack[-1][4] != stack[place - 1][4]:
                     close()
-                del stack[opened:]
+                drop(place)
             continue
         if tag in _RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
             at = end.start() if end else len(page)
-            stack.append((tag, tag, True, stack[-1][3] if stack else (), match.start()))
+        elif tag in _VOID or attributes.endswith("/"):
             continue
-        if tag in _VOID or match[3].endswith("/"):
-            continue
-        if tag not in _INLINE:  # a paragraph ends where another block begins
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == "p" or tag in _ENDED_BY.get(stack[i][0], ()):
-                    del stack[i:]
-                    break
-                if stack[i][0] in _CONTAINERS:
-                    break
-        inside, around = stack[-1][2:4] if stack else (False, ())
-        label = re.search(r"""class\s*=\s*["']?([\w-]+)""", match[3]) if tag in _CONTAINERS else None
-        named = tag == "form" or _named_as_furniture(tag, match[3])
-        sure = tag in _ASIDE or named and tag in _INLINE or tag == "header" and not {"article", "main"} & {t for t, *_ in stack}
-        if tag in ("article", "main") or named and not sure:
-            number = len(suspects) + len(articles) + 1
-            if named:
-                suspects[number] = around
-            else:
-                articles[number] = (tag, around)
-            around += (number,)
-        stack.append((tag, f"{tag}.{label[1]}" if label else tag, inside or sure, around, match.start()))
+        elif tag not in _INLINE:  # a paragraph ends where another block begins
+            place = closable[-1]
+            while place >= 0 and (over := out.tag[stack[place][0]]) != "p" and tag not in _ENDED_BY[over]:
+                place = closable[place - 1]
+            if place >= 0:
+                drop(place)
+        element, (above, hidden, article, link, block) = len(out.tag), stack[-1]
+        out.block.append(block)
+        name = "form" if tag == "form" else _furniture_name(tag, attributes)
+        hidden |= tag in _ASIDE or tag in _RAW or bool(name) and tag in _INLINE or tag == "header" and not article
+        if name and not hidden:
+            out.named[element] = name
+        path = out.path[above]
+        if tag not in _INLINE:
+            block = element
+            label = re.search(r"""class\s*=\s*["']?([\w-]+)""", attributes) if tag in _CONTAINERS else None
+            step = (path, f"{tag}.{label[1]}" if label else tag)
+            path = known.setdefault(step, len(out.step))
+            if path == len(out.step):
+                out.outer.append(step[0])
+                out.step.append(step[1])
+        out.parent.append(above)
+        out.tag.append(tag)
+        out.path.append(path)
+        stack.append((element, hidden, article or tag in ("article", "main"), link or tag == "a", block))
+        opened[tag] += 1
+        closable.append(len(stack) - 1 if tag == "p" or tag in _ENDED_BY else -1 if tag in _CONTAINERS else closable[-1])
     add(page[at:])
     close()
-    furniture = _furniture(suspects, articles, unlinked)
-    return [(*block, begins) for *block, begins, around in blocks if furniture.isdisjoint(around)]
+    return out
 
 
-def main_text(page: str | None) -> str:
+def _spread(marked: set[int], outer: list[int]) -> list[bool]:
+    """Which elements (or paths) are marked or lie in a marked one."""
+    inside = [0 in marked]
+    for i in range(1, len(outer)):
+        inside.append(i in marked or inside[outer[i]])
+    return inside
+
+
+def _furniture(page: _Page) -> set[int]:
+    """Elements named like furniture that do not hold the page's content.
+
+    Content is what holds the largest article or main element, if that has a quarter of the page's unlinked text, or
+    most of this text with no such article beside it. Comments are none, however long, unless there is nothing else.
+    """
+    size, last = [0] * len(page.tag), list(range(len(page.tag)))
+    for element, text, linked in page.blocks:
+        size[element] += len(text) - linked
+    for e in range(len(size) - 1, 0, -1):
+        size[page.parent[e]] += size[e]
+        last[page.parent[e]] = max(last[page.parent[e]], last[e])
+    articles = {kind: [e for e, t in enumerate(page.tag) if t == kind and e not in page.named] for kind in ("main", "article")}
+    holders = set()
+    for found in articles.values():
+        e = max(found, key=size.__getitem__, default=0)
+        if e and 4 * size[e] >= size[0]:
+            while e := page.parent[e]:
+                holders.add(e)
+    # Largest article that ends before an element, and that begins at or after one.
+    before, after = [0] * (len(size) + 1), [0] * (len(size) + 1)
+    for e in articles["main"] + articles["article"]:
+        before[last[e] + 1] = max(before[last[e] + 1], size[e])
+        after[e] = size[e]
+    before = list(accumulate(before, max))
+    after = list(accumulate(reversed(after), max))[::-1]
+
+    def content(e: int) -> bool:
+        if set(re.findall("[a-z]+", page.named[e].lower())) & _COMMENTS:
+            return size[e] == size[0]
+        return e in holders or 2 * size[e] > size[0] and 4 * max(before[e], after[last[e] + 1]) < size[0]
+
+    return {e for e in page.named if not content(e)}
+
+
+def main_text(html_text: str | None) -> str:
     """The article of one page: blocks joined by an empty line, or nothing."""
-    blocks = _blocks(page or "")
-    sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked, _ in blocks:
+    page = _read(html_text or "")
+    gone = _spread(_furniture(page), page.parent)
+    blocks = [b for b in page.blocks if not gone[b[0]]]
+    paths = [page.path[element] for element, *_ in blocks]
+    sums: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for path, (_, text, linked) in zip(paths, blocks):
         total = sums[path]
         total[0] += 1
         total[1] += len(text) - linked
         total[2] += len(_PUNCTUATION.findall(text)) if linked < len(text) else 0
     ratio = {p: (chars / n) * (1 + marks / n) for p, (n, chars, marks) in sums.items()}
-    smooth: dict[str, list[float]] = defaultdict(list)
-    for i, (path, *_) in enumerate(blocks):
-        around = blocks[max(0, i - 1) : i + 2]
-        smooth[path].append(sum(ratio[p] for p, *_ in around) / len(around))
+    smooth: dict[int, list[float]] = defaultdict(list)
+    for i, path in enumerate(paths):
+        around = paths[max(0, i - 1) : i + 2]
+        smooth[path].append(sum(ratio[p] for p in around) / len(around))
     fused = {p: (ratio[p] + sum(v) / len(v)) / 2 for p, v in smooth.items()}
-    best = max(fused, key=fused.get, default="")
-    if not best or not ratio[best]:
+    best = max(fused, key=fused.get, default=0)
+    if not ratio.get(best):
         return ""
-    named = re.match(r"(?:.*/)?(?:article|main)(?:\.[\w-]+)?(?=/|$)", best)
-    home = named[0] if named else best.rpartition("/")[0]
-    if named:
-        inside = [path == home or path.startswith(home + "/") for path, *_ in blocks]
+    is_article = lambda p: page.step[p].partition(".")[0] in ("article", "main")
+    home = best
+    while home and not is_article(home):
+        home = page.outer[home]
+    if home:
+        inside = _spread({home}, page.outer)
         # Titles often stand before the article, in the element around it.
-        outer = re.match(r"(?:.*/)?(?:article|main)(?:\.[\w-]+)?(?=/)", home)
-        title = re.compile(re.escape(outer[0]) + r"/(?:(?!article\b)[^/]+/)*h[1-6](?:/|$)") if outer else None
-        first = inside.index(True)
-        return "\n\n".join(text for i, (path, text, *_) in enumerate(blocks) if inside[i] or i < first and title and title.match(path))
-    kept = {p for p, v in fused.items() if ratio[p] and (v >= THRESHOLD * fused[best] or p == home or p.startswith(home + "/"))}
+        around = page.outer[home]
+        while around and not is_article(around):
+            around = page.outer[around]
+        first = next(i for i, p in enumerate(paths) if inside[p])
+        title = _titles(page, around) if around else set()
+        return "\n\n".join(text for i, (_, text, _) in enumerate(blocks) if inside[paths[i]] or i < first and paths[i] in title)
+    home = page.outer[best]
+    below = _spread({home}, page.outer)
+    kept = {p for p, v in fused.items() if ratio[p] and (v >= THRESHOLD * fused[best] or home and below[p] or p == home)}
     # Links count if they share the very element with the best blocks; right in the body they may be a menu.
-    depth = home.count("/") + 1
-    homes = {begins[depth - 1] for path, _, _, begins in blocks if path == best and len(begins) > depth and home.rpartition("/")[2].partition(".")[0] not in ("", "html", "body")}
-    return "\n\n".join(text for path, text, _, begins in blocks if path in kept or len(begins) > depth and begins[depth - 1] in homes)
+    homes: set[int] = set()
+    if page.step[home].partition(".")[0] not in ("", "html", "body"):
+        for path, (element, *_) in zip(paths, blocks):
+            if path == best:
+                homes.add(page.block[element])
+    shared = _spread(homes, page.parent)
+    return "\n\n".join(text for path, (element, text, _) in zip(paths, blocks) if path in kept or shared[element])
+
+
+def _titles(page: _Page, around: int) -> set[int]:
+    """Paths that lead to a heading in the path ``around``, but in no article within it."""
+    own, titles = {around}, set()
+    for path, step in enumerate(page.step):
+        if page.outer[path] in own and path and not step.startswith("article"):
+            own.add(path)
+            if page.outer[path] in titles or re.fullmatch("h[1-6]", step):
+                titles.add(path)
+    return titles
 
 
 def extract_articles(pages: DataFrame, html_col: str = "html") -> DataFrame:

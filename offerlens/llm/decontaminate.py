@@ -23,7 +23,8 @@ from offerlens.llm.words import SLICE_BYTES, mix, text_bytes, word_hashes
 from offerlens.session import broadcast_if_small
 
 WINDOW = 10  # words of a template window; a shorter item is one window
-SHORTEST = 6  # words of the shortest item that is looked for with other values
+SHORTEST = 6  # words of the shortest item that is looked for with other values, and of the shortest that any words make count
+RARE = 2  # words, neither common nor numbers, that an even shorter item must have to be looked for
 TELLING = 8  # different words, neither common nor placeholders, that make a part of an item count by templates alone
 FILTER_BITS = 22  # size of the filter that documents are read with, whatever the benchmark's size
 
@@ -137,6 +138,10 @@ def _item_windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     # Different windows of each text that a document with other values could have.
                     pairs = np.unique(np.stack([texts[worded].astype(np.uint64), template[worded]]), axis=1)
                     of_item = np.bincount(pairs[0].astype(np.int64), minlength=len(lengths))
+                    # A word or two, such as an answer, stand in many texts that never saw the benchmark.
+                    rare = np.r_[0, np.cumsum(~_among(plain, _COMMON) & (words != _NUMBER))]
+                    if size < min(SHORTEST, window):
+                        own &= rare[size:][: len(own)] - rare[: len(own)] >= RARE
                     varied = worded & (filled > 0) & (size >= min(SHORTEST, window))
                     for at, key, verbatim in ((np.flatnonzero(own), exact, True), (np.flatnonzero(varied), template, False)):
                         span = at[:, None] + np.arange(0 if verbatim else size)
@@ -178,7 +183,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     template windows found), ``n_exact`` (different windows found word for word).
 
     ``benchmark`` has ``item_id`` and ``text``. Items of fewer than six words, and windows that are mostly
-    placeholders, are found word for word only. A document without any such window counts if it has more than half
+    placeholders, are found word for word only. Of these short items, only those with two rare words are looked for: "Paris" or
+    "No" tell nothing about a document. A document without any such window counts if it has more than half
     of the item's windows as templates, or templates with eight different telling words. Null ids and null or empty texts give no rows; documents without a passage
     have none either. Rows that share an id are counted together.
     """

@@ -138,3 +138,10 @@ def test_languages_of_odd_texts(spark):
     assert [got[i].lang_pred for i in (1, 2, 3, 4)] == ["und", "und", "und", "en"] and got[5].lang_pred in ("en", "es")
     nothing = identify_languages(docs, spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
+
+
+def test_very_short_items_need_rare_words(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "No"), (3, "Who wrote Don Quixote?"), (4, "It is 42.")], "item_id long, text string")
+    texts = ["We met in Paris last year, and it is 42 days since.", "The answer was no.", "They asked: who wrote Don Quixote, and why?"]
+    found = find_benchmark_passages(spark.createDataFrame(list(enumerate(texts)), TEXTS), items).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(2, 3)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import time
 
 import numpy as np
 from offerlens.llm.articles import extract_articles, main_text
@@ -85,9 +86,29 @@ def test_linked_titles_and_lists_belong_to_the_article():
         assert main_text(f"<html><body>{menu}{page}{menu}</body></html>") == text, page
 
 
+def test_text_outside_blocks_and_long_comments():
+    assert main_text("Hello, this is a page of plain text.") == "Hello, this is a page of plain text."
+    assert main_text("<body>Hello, this is <b>plain</b> text.</body>") == "Hello, this is plain text."
+    body, said = "<p>First, some text, and more of it.</p>", "<p>I think, as a reader, that this is wrong.</p>" * 30
+    for comments in ("<section class='comments'>%s</section>", "<div id='disqus'><article class='comment'>%s</article></div>", "<article class='comment reply'>%s</article>"):
+        assert main_text(f"<body><article>{body}{comments % said}</article></body>") == "First, some text, and more of it.", comments
+
+
+def test_time_grows_with_the_page_alone():
+    def seconds(page: str) -> float:
+        start = time.process_time()
+        main_text(page)
+        return time.process_time() - start
+
+    for part in ("<b>x", "<div>x", "<h1>x</i>", "<b><p>x", "<div class=ad>x", "<article class=comment><p>x", "<li><td>x", "<a 'x"):
+        small, large = min(seconds(part * 5_000) for _ in range(3)), seconds(part * 50_000)
+        assert large < 30 * small + 0.2, part
+
+
 def test_articles_keep_other_columns(spark):
     got = extract_articles(spark.createDataFrame([(1, None, 7), (2, "<p>Été, ici.</p>", 8)], "page_id int, html string, n_chars int")).orderBy("page_id").collect()
     assert [tuple(r) for r in got] == [(1, None, "", 0), (2, "<p>Été, ici.</p>", "Été, ici.", 9)]
+    assert extract_articles(spark.createDataFrame([], "page_id int, html string")).count() == 0
 
 
 def test_neighbours_reach_their_recall(spark):
