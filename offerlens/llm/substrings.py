@@ -160,7 +160,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
         .mapInArrow(after_first_owner(["full", "proof"], "doc"), _WINDOWS)
     )
     cuts = stored(repeats.groupBy("doc", "body").agg(F.collect_list("at").alias("cuts")), "passages")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc"), F.hash(text_col).alias("body"), F.col(text_col).alias("words"))
+    others = F.struct(F.lit(0), *[F.col(f"`{c}`") for c in docs.columns if c != text_col])  # the text travels once
+    rows = docs.select(others.alias("row"), F.col(id_col).cast("long").alias("doc"), F.hash(text_col).alias("body"), F.col(text_col).alias("words"))
     joined = rows.join(cuts, ["doc", "body"], "left").select("row", "words", "cuts")
     schema = joined.select("row", "words").schema.add("left", "string").add("n_words", "long").add("n_removed", "long")
     schema.fields[1].name = schema.names[1] = "before"
