@@ -11,7 +11,7 @@ kept if they are good and clean; of rows that share an id, one stays. An empty t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.decontaminate import find_benchmark_passages
@@ -24,14 +24,19 @@ from offerlens.session import broadcast_if_small
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Id and text of every document beside the whole row, so that what a stage adds cannot clash with other columns."""
-    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    """Id and text of every document, and all else in one column, so that what a stage adds cannot clash with it."""
+    return docs.select(F.struct(F.lit(0), *[c for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text")
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of ``docs`` from packed rows, some of them with new values."""
+    return rows.select(*[new.get(c, F.col("text") if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     scored = score_quality(packed(docs), read_table(spark, tables_dir, "labels"))
-    return scored.where(F.col("score") >= ACCEPT).select("row.*")
+    return unpacked(scored.where(F.col("score") >= ACCEPT), docs)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,11 +47,10 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has; drop documents of which nothing is left."""
     cut = remove_repeated_passages(packed(docs)).where("n_words = 0 or n_removed < n_words")
-    new = {"text": F.col("text")}
-    if "n_chars" in docs.columns:
-        size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-        new["n_chars"] = size.cast(docs.schema["n_chars"].dataType)
-    return cut.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+    if "n_chars" not in docs.columns:
+        return unpacked(cut, docs)
+    size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    return unpacked(cut, docs, n_chars=size.cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
