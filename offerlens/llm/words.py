@@ -1,7 +1,7 @@
 """Words of Arrow text columns as 64-bit hashes, computed on whole batches with numpy.
 
 A word is a run of characters other than space and the control characters 9 to
-13. Texts are handled in slices of about a megabyte, so memory follows the slice
+13. Texts are handled in slices of a quarter of a megabyte, so memory follows the slice
 (or one longer text), not the batch. Hashes are polynomials over the UTF-8 bytes
 modulo 2**64, mixed afterwards; window hashes are polynomials over word hashes.
 """
@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # working arrays take about 60 times as much
 PORTION_ROWS = 512
 
 _BLANK = np.zeros(256, bool)
