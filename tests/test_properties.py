@@ -57,10 +57,10 @@ def test_positions_within_groups_spread_a_hot_group(spark):
     assert got == want
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        ranges = numbered(df, ["g", "o"]).where("g = 'hot'").groupBy(F.input_file_name()).count().collect()
+        ranges = [spark.read.parquet(f).where("g = 'hot'").count() for f in set(numbered(df, ["g", "o"]).inputFiles())]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(r["count"] for r in ranges) < 10_000
+    assert sum(ranges) == 30_000 and max(ranges) < 10_000
 
 
 @settings(max_examples=15, deadline=None)
