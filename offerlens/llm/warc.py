@@ -5,6 +5,9 @@ slices, and reports the files it finished. Reading: every archive becomes rows
 of (record, chunk number, bytes) with the SHA-1 and length of the payload so far, so
 neither side holds a second copy of a record, however large. A payload that occurs more than once is
 stored once; its other records are revisits that name it.
+
+The reader also takes archives of other writers: gzip files of one member a record, records of
+every type, folded head lines, and heads that say nothing of the payload.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ FILE_BYTES = 64 << 20
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_CHUNKS = "record string, type string, refers_to string, chunk int, data binary, bytes_so_far long, sha1_so_far string, last boolean, digest string, payload_bytes long"
+_CHUNKS = "record string, type string, refers_to string, url string, chunk int, data binary, bytes_so_far long, sha1_so_far string, last boolean, digest string, payload_bytes long"
 
 
 def _open_store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -106,52 +109,87 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     return stored(records.mapInArrow(_writer(folder, date), "file string"), "archives")
 
 
-def _read_file(path: str) -> Iterator[tuple]:
+def _open_archive(path: str) -> pa.NativeFile:
+    """The archive's bytes, unpacked if they begin like a gzip file, whatever its name."""
     store, at = _open_store(path)
-    with store.open_input_stream(at, buffer_size=CHUNK_BYTES) as raw:
-        held = b""
-
-        def line() -> bytes:
-            nonlocal held
-            while b"\n" not in held:
-                more = raw.read(1 << 16)
-                if not more:
-                    rest, held = held, b""
-                    return rest
-                held += more
-            first, _, held = held.partition(b"\n")
-            return first + b"\n"
-
-        def take(most: int) -> bytes:
-            nonlocal held
-            if not held:
-                held = raw.read(most)
-            piece, held = held[:most], held[most:]
-            return piece
-
-        while version := line():
+    with store.open_input_stream(at, compression=None) as raw:
+        packed = raw.read(2) == b"\x1f\x8b"
+    return store.open_input_stream(at, compression="gzip" if packed else None, buffer_size=None if packed else CHUNK_BYTES)
+
+
+class _Bytes:
+    """A stream read by lines and by pieces, none of them longer than asked for."""
+
+    def __init__(self, raw: pa.NativeFile) -> None:
+        self.raw, self.held = raw, b""
+
+    def line(self, most: int = CHUNK_BYTES) -> bytes:
+        """Up to and with the next line feed; empty at the end."""
+        while (cut := self.held.find(b"\n", 0, most) + 1) == 0 and len(self.held) < most:
+            if not (more := self.raw.read(1 << 16)):
+                break
+            self.held += more
+        return self._cut(cut or most)
+
+    def piece(self, most: int) -> bytes:
+        """Some of the next bytes; empty at the end."""
+        self.held = self.held or self.raw.read(most)
+        return self._cut(most)
+
+    def _cut(self, at: int) -> bytes:
+        first, self.held = self.held[:at], self.held[at:]
+        return first
+
+
+def _record_head(source: _Bytes) -> dict[str, str]:
+    """Fields of a record's head by lower-case name; a line that begins with a blank goes on with the last one."""
+    fields, name = {}, ""
+    while (text := source.line().decode("utf-8", "replace").rstrip("\r\n")) != "":
+        if text[0] in " \t":
+            fields[name] = f"{fields.get(name, '')} {text.strip()}".strip()
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def _skip_http_head(source: _Bytes, left: int) -> int:
+    """Pass over the HTTP head of a record of ``left`` bytes; return how many remain."""
+    begins = True
+    while left and (text := source.line(min(left, CHUNK_BYTES))):
+        left -= len(text)
+        if begins and not text.strip(b"\r\n"):
+            break
+        begins = text.endswith(b"\n")
+    return left
+
+
+def _read_file(path: str) -> Iterator[tuple]:
+    with _open_archive(path) as raw:
+        source = _Bytes(raw)
+        while version := source.line():
             if not version.strip():
                 continue
-            fields = {}
-            while (text := line().strip()) != b"":
-                k, _, v = text.decode().partition(":")
-                fields[k.lower()] = v.strip()
+            fields = _record_head(source)
+            if not version.startswith(b"WARC/") or not fields.get("content-length", "").isdigit():
+                raise ValueError(f"{path} is no WARC archive, or damaged: a record begins with {version[:40]!r}")
             left = int(fields["content-length"])
-            while left and (text := line()) != b"":  # the HTTP head
-                left -= len(text)
-                if not text.strip():
-                    break
-            name, refers = (re.sub(r"^<urn:page:|>$", "", fields[k]) if k in fields else None for k in ("warc-record-id", "warc-refers-to"))
-            fixed = fields["warc-payload-digest"].removeprefix("sha1:"), int(fields["x-payload-length"])
+            if fields.get("content-type", "").lower().startswith("application/http"):
+                left = _skip_http_head(source, left)
+            name, refers = (re.sub(r"^<(urn:page:)?|>$", "", fields[k]) if k in fields else None for k in ("warc-record-id", "warc-refers-to"))
+            about = name, fields.get("warc-type"), refers, fields.get("warc-target-uri")
+            said = fields["warc-payload-digest"].removeprefix("sha1:") if "warc-payload-digest" in fields else None
+            total = int(fields["x-payload-length"]) if "x-payload-length" in fields else None
             sha1, size, number = hashlib.sha1(), 0, 0
             while True:
-                piece = take(min(left, CHUNK_BYTES)) if left else b""
+                piece = source.piece(min(left, CHUNK_BYTES)) if left else b""
                 if left and not piece:
                     raise EOFError(f"{path} ends inside record {name}")
                 left -= len(piece)
                 sha1.update(piece)
                 size += len(piece)
-                yield name, fields["warc-type"], refers, number, piece, size, _base32(sha1.digest()), left == 0, *fixed
+                yield *about, number, piece, size, _base32(sha1.digest()), left == 0, said, total
                 number += 1
                 if not left:
                     break
@@ -160,9 +198,11 @@ def _read_file(path: str) -> Iterator[tuple]:
 def read_archives(files: DataFrame) -> DataFrame:
     """Rows of payload chunks from the archives listed in column ``file``.
 
-    ``record``, ``type`` (response or revisit), ``refers_to``; ``chunk`` from 0, ``data``; length and base32 SHA-1
-    of the payload up to this chunk; ``last``; and what the record's head says of the full
-    payload (``digest``, ``payload_bytes``). An empty payload and a revisit have one empty chunk.
+    ``record``, ``type`` (response, revisit, request, warcinfo and so on), ``refers_to``, ``url``; ``chunk`` from 0,
+    ``data``; length and base32 SHA-1 of the payload up to this chunk; ``last``; and what the record's head
+    says of the full payload (``digest``, ``payload_bytes``; null if nothing). The payload is what follows the
+    HTTP head, as it was sent, or the whole block of a record without one. An empty payload and a revisit
+    have one empty chunk. A file that is no archive, or ends inside a record, fails the job.
     """
     schema = files.sparkSession.createDataFrame([], _CHUNKS).schema
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -175,7 +215,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                 rows, size = [], 0
                 for row in _read_file(path):
                     rows.append(row)
-                    size += len(row[4])
+                    size += len(row[5])
                     if size >= 4 * CHUNK_BYTES or len(rows) >= 5000:
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
                         rows, size = [], 0

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import time
 
 import numpy as np
+import pytest
 from offerlens.llm.articles import extract_articles, main_text
 from offerlens.llm.nearest import nearest_vectors
 from offerlens.llm.url_rules import CRAWL_RULES, judge_urls
@@ -59,6 +61,51 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 <section class="comments"><p>I liked it, really. It was fun to read, all of it.</p></section><script>var a="<p>x</p>"</script><footer>&copy; us</footer>"""
 
 
+def record(kind: str, name: str, block: bytes, *more: str) -> bytes:
+    head = "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", f"Content-Length: {len(block)}", *more])
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    # Records made up for the test, in the form that crawlers write them.
+    http, ok = "Content-Type: application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    body = bytes(range(256)) * (CHUNK_BYTES // 100)
+    records = [
+        record("warcinfo", "a", b"software: crawler\r\n\r\nmore", "Content-Type: application/warc-fields"),
+        record("request", "b", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n", "content-type: application/http; msgtype=request", "WARC-Target-URI: http://x/"),
+        record("response", "c", ok + body, http, "WARC-Target-URI: http://x/", "WARC-Payload-Digest:", " sha1:ABC"),
+        record("response", "d", b"HTTP/1.1 204 No Content", http),  # the head never ends
+        record("revisit", "e", ok, http, "WARC-Refers-To: <urn:uuid:c>"),
+        record("resource", "f", b""),
+    ]
+    (tmp_path / "packed").write_bytes(b"".join(gzip.compress(r) for r in records))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    want = {
+        "urn:uuid:a": ("warcinfo", None, None, None, b"software: crawler\r\n\r\nmore"),
+        "urn:uuid:b": ("request", None, "http://x/", None, b""),
+        "urn:uuid:c": ("response", None, "http://x/", "ABC", body),
+        "urn:uuid:d": ("response", None, None, None, b""),
+        "urn:uuid:e": ("revisit", "urn:uuid:c", None, None, b""),
+        "urn:uuid:f": ("resource", None, None, None, b""),
+    }
+    for name in ("packed", "plain.warc"):
+        chunks = read_archives(spark.createDataFrame([(str(tmp_path / name),)], "file string")).orderBy("record", "chunk").collect()
+        assert {c.record for c in chunks} == set(want)
+        for key, (*about, payload) in want.items():
+            own = [c for c in chunks if c.record == key]
+            assert [own[-1].type, own[-1].refers_to, own[-1].url, own[-1].digest] == about
+            assert b"".join(c.data for c in own) == payload and max(len(c.data) for c in own) <= CHUNK_BYTES
+            assert own[-1].last and own[-1].bytes_so_far == len(payload) and own[-1].payload_bytes is None
+            assert own[-1].sha1_so_far == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def test_damaged_archives_fail(spark, tmp_path):
+    for name, content in (("page", b"<html>\n"), ("cut", record("resource", "a", b"x" * 100)[:-40])):
+        (tmp_path / name).write_bytes(content)
+        with pytest.raises(Exception, match="no WARC archive|ends inside record"):
+            read_archives(spark.createDataFrame([(str(tmp_path / name),)], "file string")).collect()
+
+
 def test_articles_of_several_layouts():
     body = "<h1>A title</h1><p>First, some   text &amp; more.<br>It goes on, and on.<p>Then <a href='x'>a link</a> within; and an end.</p><ul><li>Short point.</li></ul>"
     text = "A title\n\nFirst, some text & more. It goes on, and on.\n\nThen a link within; and an end.\n\nShort point."
