@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlens.llm.linear import fit_hinge, fit_sigmoid
+from offerlens.llm.linear import fit_hinge, fit_sigmoid, rows_of
 from offerlens.llm.tables import read_table, stored
 from offerlens.llm.words import SLICE_BYTES, mix, text_bytes
 from offerlens.session import broadcast_if_small
@@ -61,10 +61,9 @@ def frequencies(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [r for part in frequencies(batch.column(1)) for r in part]
-        at = [np.flatnonzero(r).astype(np.int32) for r in rows]
+        rows = [(at := np.flatnonzero(r).astype(np.int32), r[at]) for part in frequencies(batch.column(1)) for r in part]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(at, pa.list_(pa.int32())), pa.array([r[x] for r, x in zip(rows, at)], pa.list_(pa.float32()))], names=["lang", "at", "value"]
+            [batch.column(0), pa.array([a for a, _ in rows], pa.list_(pa.int32())), pa.array([v for _, v in rows], pa.list_(pa.float32()))], names=["lang", "at", "value"]
         )
 
 
@@ -159,8 +158,10 @@ def identify_languages(docs: DataFrame, examples: DataFrame, text_col: str = "te
     known = examples.where("lang is not null and text is not null and doc_id is not null")
     chosen = stored(choose_examples(known, rows), "language-examples")
     sample = known.join(broadcast_if_small(chosen), "doc_id").select("lang", "text")
-    found = sorted(sample.mapInArrow(_gathered, "lang string, at array<int>, value array<float>").collect())
-    tree = Tree([r["lang"] for r in found], [(np.array(r["at"], np.int64), np.array(r["value"])) for r in found]) if found else None
+    found = sample.mapInArrow(_gathered, "lang string, at array<int>, value array<float>").toArrow()
+    rows = list(zip(found["lang"].to_pylist(), rows_of(found["at"]), rows_of(found["value"])))
+    rows.sort(key=lambda r: (r[0], r[1].tobytes(), r[2].tobytes()))  # the same order however the texts were dealt out
+    tree = Tree([lang for lang, _, _ in rows], [(at, value.astype(np.float64)) for _, at, value in rows]) if rows else None
     kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")])
     at = [c.lower() for c in kept.columns].index(text_col.lower())
     return kept.mapInArrow(_guesser(tree, at), StructType(list(kept.schema)).add("lang_pred", "string").add("score", "double"))

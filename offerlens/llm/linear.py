@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+
+
+def rows_of(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a column without nulls, as views of their shared memory."""
+    return [v for c in lists.chunks for v in np.split(c.flatten().to_numpy(), np.cumsum(c.value_lengths().to_numpy())[:-1]) if len(c)]
 
 
 def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, costs: np.ndarray, epochs: int = 20) -> np.ndarray:

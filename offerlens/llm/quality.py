@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlens.llm.linear import fit_hinge, fit_sigmoid
+from offerlens.llm.linear import fit_hinge, fit_sigmoid, rows_of
 from offerlens.llm.tables import read_table, stored
 from offerlens.llm.words import Slice, mix, slices
 from offerlens.session import broadcast_if_small
@@ -77,9 +77,8 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, float, float, float]:
     The rows come to the driver as n-gram positions, so callers bound their number. With one
     class only, or none, every text gets the score of that class (or 1/2).
     """
-    rows = labelled.mapInArrow(_gathered, "label int, grams array<int>").collect()
-    labels = np.array([r["label"] for r in rows], np.int64)
-    grams = [np.array(r["grams"], np.int64) for r in rows]
+    rows = labelled.mapInArrow(_gathered, "label int, grams array<int>").toArrow()
+    labels, grams = rows["label"].to_numpy().astype(np.int64), rows_of(rows["grams"])
     size = 1 << BITS
     if not len(labels) or labels.min() == labels.max():
         return np.zeros(size, np.float32), 0.0, 0.0, (0.0 if not len(labels) else 5.0 * (2 * int(labels[0]) - 1))
