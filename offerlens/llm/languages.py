@@ -30,7 +30,7 @@ FAMILIES = {
 }
 SIZE = 1 << 13
 ROWS_PER_LANGUAGE = 1200  # texts the machines are fitted on, at most
-BUCKETS = 64  # parts of a language that are ranked apart
+BUCKET_BITS = 10  # leading bits of an id's hash that name its range
 UNKNOWN = "und"
 
 _LETTER = np.zeros(256, np.uint64)  # everything but letters is one separator
@@ -138,14 +138,15 @@ def _guesser(tree: Tree | None, text: int) -> Callable[[Iterator[pa.RecordBatch]
 def choose_examples(known: DataFrame, rows: int) -> DataFrame:
     """Ids of the first ``rows`` texts of each language, by the hash of their id.
 
-    A language may have most of the texts, so they are first ranked in buckets; only the first of each bucket
-    are then ranked together.
+    A language may have most of the texts, so they are counted by ranges of the hash first. Only the texts in
+    the ranges that are needed are ranked, each range apart.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    left = known.select("lang", "doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).alias("bucket"))
-    for keys in (["lang", "bucket"], ["lang"]):
-        left = left.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("n") <= rows).drop("n")
-    return left.select("doc_id").distinct()
+    marked = known.select("lang", "doc_id", F.xxhash64("doc_id").alias("place")).withColumn("bucket", F.shiftright("place", 64 - BUCKET_BITS))
+    earlier = Window.partitionBy("lang").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    needed = marked.groupBy("lang", "bucket").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).where(F.col("before") < rows)
+    ranked = marked.join(broadcast_if_small(needed.drop("count")), ["lang", "bucket"])
+    position = F.row_number().over(Window.partitionBy("lang", "bucket").orderBy("place", "doc_id"))
+    return ranked.withColumn("n", position + F.col("before")).where(F.col("n") <= rows).select("doc_id").distinct()
 
 
 def identify_languages(docs: DataFrame, examples: DataFrame, text_col: str = "text", rows: int = ROWS_PER_LANGUAGE) -> DataFrame:
