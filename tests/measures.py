@@ -21,7 +21,7 @@ def _nodes(plan) -> Iterator:
         yield from _nodes(children.apply(i))
 
 
-def most_shuffled_rows(df: DataFrame) -> int:
-    """Rows of the largest shuffle of a query that has been collected."""
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Rows that each shuffle of a collected query wrote."""
     found = [n.metrics().get("shuffleRecordsWritten") for n in _nodes(df._jdf.queryExecution().executedPlan())]
-    return max(m.get().value() for m in found if m.isDefined())
+    return [m.get().value() for m in found if m.isDefined()]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import modelling as ml
 from offerlens.operators.encoding import numeric_candidates
+from offerlens.operators.sampling import in_train, split_accounts
 from offerlens.plans import modelling, stages
 
 
@@ -42,6 +43,15 @@ def test_split_does_not_depend_on_partitioning(spark, tables_dir):
     assert a == b
 
 
+def test_split_side_is_known_without_a_join(spark):
+    rows = spark.createDataFrame([(f"a{i % 50}", i) for i in range(200)], "account_id string, n int")  # made up for the test
+    accounts = split_accounts(rows, 0.8, seed=7)
+    sides = rows.withColumn("train", in_train(accounts, seed=7)).join(accounts, "account_id").collect()
+    assert len(sides) == 200 and all(r.train == (r.split == "train") for r in sides)
+    one = spark.createDataFrame([("a", 1)], "account_id string, n int")
+    assert [r.t for r in one.select(in_train(split_accounts(one, 0.8)).alias("t")).collect()] == [False]
+
+
 def test_leakage_check_counts(spark, tables_dir):
     r = modelling.train_test_leakage_check(spark, tables_dir).first()
     acc = modelling.split_train_test_accounts(spark, tables_dir)

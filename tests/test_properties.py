@@ -20,6 +20,7 @@ from offerlens.operators import modelling as ml
 from offerlens.operators.ordering import global_rank, numbered, prefix_sums
 from offerlens.plans import evaluation, offers, stages, quality, reports
 from offerlens.schemas import PROCESSED_COLUMNS
+from measures import shuffled_rows
 from oracle import norm
 
 
@@ -313,6 +314,12 @@ def test_history_is_the_same_for_any_block_size(spark, small):
         results.append(sorted(done.select(*columns).collect(), key=str))
     assert results[0] == results[1] == results[2]
 
+
+def test_history_shuffles_each_row_once(spark, small, tmp_path):
+    stages.interim_rows(spark, small).write.parquet(f"{tmp_path}/interim")
+    done = history.prior_history(spark.read.parquet(f"{tmp_path}/interim"))
+    assert len(done.collect()) == sum(shuffled_rows(done))
+
 # ------------------------------------------------------------------ plans
 
 PLAN_JOBS = [
