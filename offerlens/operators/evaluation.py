@@ -7,6 +7,8 @@ Spark driver and no task holds all rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,16 +28,18 @@ def formula_scores(interim: DataFrame) -> DataFrame:
     )
 
 
-def _score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
-    return df.groupBy(F.col(score).alias("s")).agg(
-        F.sum(F.col(label)).cast("long").alias("pos"),
-        F.sum(1 - F.col(label)).cast("long").alias("neg"),
+def _score_counts(df: DataFrame, score: str, label: str, groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Positives and negatives per score; ``weight`` names a column that tells how many rows each one stands for."""
+    n = F.lit(1) if weight is None else F.col(weight)
+    return df.groupBy(*groups, F.col(score).alias("s")).agg(
+        F.sum(F.col(label) * n).cast("long").alias("pos"),
+        F.sum((1 - F.col(label)) * n).cast("long").alias("neg"),
     )
 
 
-def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+def roc_auc(df: DataFrame, score: str = "score", label: str = "label", weight: str | None = None) -> DataFrame:
     """Exact ROC AUC (ties count one half) with the class counts: one row ``(auc, n_pos, n_neg)``."""
-    g = prefix_sums(_score_counts(df, score, label), ["s"], ["neg"])
+    g = prefix_sums(_score_counts(df, score, label, weight=weight), ["s"], ["neg"])
     agg = g.agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("u"),
         F.sum("pos").cast("long").alias("n_pos"),
@@ -47,18 +51,14 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
     return agg.select(auc.alias("auc"), n_pos.alias("n_pos"), n_neg.alias("n_neg"))
 
 
-def roc_auc_by(df: DataFrame, groups: list[str], score: str = "score", label: str = "label") -> DataFrame:
+def roc_auc_by(df: DataFrame, groups: list[str], score: str = "score", label: str = "label", weight: str | None = None) -> DataFrame:
     """Exact ROC AUC (ties count one half) within each group: ``(*groups, auc, n_pos, n_neg)``.
 
     Rows are first reduced to one per group and distinct score; the running count of
     negatives then restarts per group without any task holding a whole group. A group
     with only one class gets a null AUC.
     """
-    counts = df.groupBy(*groups, F.col(score).alias("s")).agg(
-        F.sum(F.col(label)).cast("long").alias("pos"),
-        F.sum(1 - F.col(label)).cast("long").alias("neg"),
-    )
-    g = prefix_sums(counts, ["s"], ["neg"], partition_cols=groups)
+    g = prefix_sums(_score_counts(df, score, label, groups, weight), ["s"], ["neg"], partition_cols=groups)
     agg = g.groupBy(*groups).agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("u"),
         F.sum("pos").cast("long").alias("n_pos"),

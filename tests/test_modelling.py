@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import modelling as ml
 from offerlens.operators.encoding import numeric_candidates
-from offerlens.operators.sampling import in_train, split_accounts
+from offerlens.operators.sampling import in_train, split_accounts, undersample
 from offerlens.plans import modelling, stages
 
 
@@ -212,6 +212,37 @@ def test_search_goes_on_where_it_was_stopped(spark, tables_dir, tmp_path, monkey
     assert search("whole") == whole and begun == [0, 1, 1, 0, 1]
 
 
+def test_merged_rows_keep_every_row_and_every_visible_difference(spark):
+    rows = [(float(i % 500), 0.0 if i % 10 else 1e-9 * i, i % 3, None if i % 7 else "x", float(i % 2)) for i in range(4000)]
+    df = spark.createDataFrame(rows, f"wide double, heavy double, few int, word string, {ml.LABEL} double")
+    ranges, names = ml.value_ranges(df, ["wide", "heavy", "few", "word"])
+    assert names == ["wide_range", "heavy_range", "few", "word"]
+    cut = ranges.transform(df)
+    sizes = [r["count"] for r in cut.groupBy("wide_range").count().collect()]
+    assert len(sizes) == ml.RANGES and max(sizes) <= 1.3 * 4000 / ml.RANGES
+    zero = {r.heavy_range for r in cut.filter("heavy = 0").collect()}
+    assert len(zero) == 1 and not zero & {r.heavy_range for r in cut.filter("heavy > 0").collect()}
+    merged = ml.merged_rows(cut, [*names, ml.LABEL])
+    assert merged.count() < 4000 and merged.agg(F.sum(ml.WEIGHT)).first()[0] == 4000
+
+
+def test_copies_of_all_rows_change_neither_the_size_of_a_fit_nor_its_model(spark):
+    df = spark.createDataFrame([(float(i), float(i * 7 % 400 > 200)) for i in range(400)], f"x double, {ml.LABEL} double")
+    once, often = (ml.fit_scoring_model(d, ["x"], ml.GbtParams(max_depth=3, max_iter=3)) for d in (df, df.crossJoin(spark.range(9)).drop("id")))
+    assert ml.model_feature_names(once) == ["x"]
+    scores = [[r.prob_1 for r in ml.score(m, df.coalesce(1), ["x"]).orderBy("x").collect()] for m in (once, often)]
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_fold_samples_equal_undersampling_of_each_fitting_set(spark, tables_dir):
+    rows = modelling._train_with_folds(spark, tables_dir)
+    sampled = ml.with_fold_samples(rows, 5, 96)
+    for fold in (0, 3):
+        wanted = undersample(rows.filter(F.col("fold") != fold), ml.LABEL, 96, draw_cols=["_row_key"])
+        got = sampled.filter((F.col("fold") != fold) & (F.col(f"sampled_{fold}") > 0))
+        assert sorted(r._row_key for r in got.collect()) == sorted(r._row_key for r in wanted.collect())
+
+
 def test_fits_share_one_bounded_pool(spark):
     running, most = [], []
 
