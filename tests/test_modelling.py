@@ -243,6 +243,21 @@ def test_fold_samples_equal_undersampling_of_each_fitting_set(spark, tables_dir)
         assert sorted(r._row_key for r in got.collect()) == sorted(r._row_key for r in wanted.collect())
 
 
+def test_large_tables_grow_their_forest_in_parts_and_fit_one_model_at_a_time(spark, monkeypatch):
+    assert ml.forest_sizes(1_000_000, 100) == [(0, 100)]
+    assert ml.forest_sizes(10_000_000, 100) == [(0, 40), (40, 40), (80, 20)]
+    assert len(ml.forest_sizes(10**9, 100)) == 5
+    df = spark.createDataFrame([(float(i), float(i * 7 % 40), float(i > 100)) for i in range(200)], f"x double, y double, {ml.LABEL} double")
+    monkeypatch.setattr(ml, "FOREST_DRAWS", 1)
+    monkeypatch.setattr(ml, "FOREST_TREES", 4)
+    ranked = ml.importance_ranking(df, ["x", "y"], num_trees=10, max_depth=3, seed=1, threshold=0.5, inclusive=True).collect()
+    assert [(r.feature, r.selected) for r in ranked] == [("x", True), ("y", False)]
+    assert sum(r.importance for r in ranked) == pytest.approx(1)
+    assert ml.fits_at_once(df) == ml.FITS_AT_ONCE
+    monkeypatch.setattr(ml, "HELD_ROWS", 1)
+    assert ml.fits_at_once(df) == 1
+
+
 def test_fits_share_one_bounded_pool(spark):
     running, most = [], []
 
