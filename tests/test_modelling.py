@@ -234,6 +234,13 @@ def test_copies_of_all_rows_change_neither_the_size_of_a_fit_nor_its_model(spark
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_trees_cut_ranges_in_their_order(spark):
+    df = spark.createDataFrame([(float(i), float(i // 10 % 2)) for i in range(640)], f"x double, {ml.LABEL} double")
+    model = ml.fit_scoring_model(df, ["x"], ml.GbtParams(max_depth=1, max_iter=1))
+    scores = [r.prob_1 for r in ml.score(model, df, ["x"]).orderBy("x").collect()]
+    assert sum(a != b for a, b in zip(scores, scores[1:])) == 1
+
+
 def test_fold_samples_equal_undersampling_of_each_fitting_set(spark, tables_dir):
     rows = modelling._train_with_folds(spark, tables_dir)
     sampled = ml.with_fold_samples(rows, 5, 96)
