@@ -27,8 +27,8 @@ from offerlens.llm.tables import read_table
 
 SPACE = "▁"  # stands for a blank inside pieces
 MODEL = "piece_bpe_32k.model"
-SLICE_BYTES = 4 << 20
-GROUP_CHARS = 1 << 18  # distinct words that are matched together; their index takes about 200 bytes a character
+SLICE_BYTES = 2 << 20
+GROUP_CHARS = 1 << 17  # distinct words that are matched together; their index takes about 200 bytes a character
 _NEVER = np.int64(1 << 60)
 
 
