@@ -222,6 +222,8 @@ def test_merged_rows_keep_every_row_and_every_visible_difference(spark):
     assert len(sizes) == ml.RANGES and max(sizes) <= 1.3 * 4000 / ml.RANGES
     zero = {r.heavy_range for r in cut.filter("heavy = 0").collect()}
     assert len(zero) == 1 and not zero & {r.heavy_range for r in cut.filter("heavy > 0").collect()}
+    nearly = ranges.transform(df.withColumn("wide", F.col("wide") * (1 - 1e-15))).select("wide_range")
+    assert sorted(nearly.collect()) == sorted(cut.select("wide_range").collect())
     merged = ml.merged_rows(cut, [*names, ml.LABEL])
     assert merged.count() < 4000 and merged.agg(F.sum(ml.WEIGHT)).first()[0] == 4000
 
