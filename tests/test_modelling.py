@@ -252,6 +252,18 @@ def test_fold_samples_equal_undersampling_of_each_fitting_set(spark, tables_dir)
         assert sorted(r._row_key for r in got.collect()) == sorted(r._row_key for r in wanted.collect())
 
 
+def test_balanced_sets_of_all_folds_come_from_one_pass_without_a_shuffle(spark, tables_dir):
+    sets = modelling.undersampled_training_set(spark, tables_dir)
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("Scan parquet") == 1
+    rows = modelling._train_with_folds(spark, tables_dir)
+    key = ["account_id", "time_since_test_start", "amount", "real_amount", ml.LABEL]
+    for fold in range(5):
+        wanted = undersample(rows.filter(F.col("fold") != fold), ml.LABEL, 96, draw_cols=["_row_key"]).select(*key)
+        got = sets.filter(F.col("heldout_fold") == fold).select(*key)
+        assert got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty()
+
+
 def test_large_tables_grow_their_forest_in_parts_and_fit_one_model_at_a_time(spark, monkeypatch):
     assert ml.forest_sizes(1_000_000, 100) == [(0, 100)]
     assert ml.forest_sizes(10_000_000, 100) == [(0, 40), (40, 40), (80, 20)]
