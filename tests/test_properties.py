@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from offerlens.operators import evaluation as ev
 from offerlens.operators import history
 from offerlens.operators import modelling as ml
+from offerlens.operators.forest import forest_importances, pack_rows
 from offerlens.operators.ordering import global_rank, numbered, prefix_sums
 from offerlens.plans import evaluation, offers, stages, quality, reports
 from offerlens.schemas import PROCESSED_COLUMNS
@@ -343,3 +344,16 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     for shape in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert shape not in plan, shape
+
+
+def test_forest_counts_every_row_and_keeps_a_byte_a_feature(spark):
+    rows = spark.range(90_000).selectExpr("cast(id % 300 as double) as x", "cast(id % 2 as double) as y", "cast(id % 300 >= 240 as double) as label").repartition(3)
+    cuts = ml.range_starts(rows, ["x", "y"])
+    assert cuts[1] == [1.0] and len(cuts[0]) >= ml.RANGES - 2
+    blocks = pack_rows(rows, cuts).cache()
+    assert blocks.selectExpr("sum(length(codes))").first()[0] == 2 * 90_000
+    assert blocks.count() == blocks.select("block").distinct().count()
+    x, y = forest_importances(blocks, 2, 1 + max(map(len, cuts)), num_trees=10, max_depth=3, min_instances=50, seed=1)
+    assert x > 0.95 and x + y == pytest.approx(1)
+    assert list(forest_importances(blocks, 2, 1 + max(map(len, cuts)), num_trees=3, max_depth=3, min_instances=90_000, seed=1)) == [0, 0]
+    blocks.unpersist()
