@@ -15,8 +15,8 @@ From signatures to groups, without listing all pairs of a large group:
 2. Under every shared signature, each node is compared with one hub: the node
    that shares the most signatures. This is linear in the signatures and links most groups.
 3. Only nodes that share a signature and are still in different groups are then
-   compared with each other, after a 256-bit parity sketch has shown that they
-   can be similar enough (it never overstates the difference). This finds every remaining link.
+   compared with each other, after a 256-bit parity sketch and 64 counts have shown that they
+   can be similar enough (neither overstates the difference). This finds every remaining link.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.components import components
 from offerlens.llm.runs import shared_by_owners
-from offerlens.llm.tables import read_table, stored
+from offerlens.llm.tables import read_table, stored, stored_alone
 from offerlens.llm.words import _spans, mix, portions, slices
 from offerlens.session import broadcast_if_small
 
@@ -39,6 +39,7 @@ BAND = 1.3  # upper over lower size of a band, at least
 
 _SETS = "doc long, node long, size int"
 _SKETCH = ["p0", "p1", "p2", "p3"]
+_COUNTERS = 64  # shingle counts by hash that tell apart larger sets than the sketch does
 _WIDE = 4096  # bits of the sketch that pairs are compared by before their shingles are
 
 
@@ -123,10 +124,11 @@ def _sketched(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             sets = [s for _, s in _shingle_sets(batch.column(1), words)]
             parity = np.array([np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1) for s in sets])
             bits = parity.reshape(len(sets), 32).view(np.int64)
+            counts = [np.minimum(np.bincount((s >> np.uint64(32)).astype(np.int64) % _COUNTERS, minlength=_COUNTERS), 127).astype(np.int8) for s in sets]
             wide = [np.packbits((np.bincount((s & np.uint64(_WIDE - 1)).astype(np.int64), minlength=_WIDE) & 1).astype(bool)).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64())), *(pa.array(bits[:, i].copy()) for i in range(4))],
-                names=["node", "shingles", "wide", *_SKETCH],
+                [batch.column(0), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int8())), *(pa.array(bits[:, i].copy()) for i in range(4))],
+                names=["node", "shingles", "wide", "counts", *_SKETCH],
             )
 
     return scan
@@ -156,6 +158,12 @@ def _may_be_similar(percent: int) -> str:
     )
 
 
+def _counts_agree(percent: int) -> str:
+    """A closer condition of the same kind on the counts of l and r, which stays sharp for long texts."""
+    differ = "aggregate(zip_with(l.counts, r.counts, (p, q) -> abs(p - q)), 0, (n, m) -> n + m)"
+    return f"{100 + percent} * {differ} <= {100 - percent} * (l.size + r.size)"
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -182,9 +190,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     wanted = known.groupBy("node").agg(F.min("doc").alias("doc"), F.first("size").alias("size")).join(weights, "node")
     wanted = stored(wanted, "candidates")
     bodies = keyed.join(broadcast_if_small(wanted.select("doc", "node"), 1_000_000), "doc").select("node", "body")
-    sketches = bodies.mapInArrow(_sketched(words), "node long, shingles array<long>, wide array<long>, p0 long, p1 long, p2 long, p3 long")
+    sketches = bodies.mapInArrow(_sketched(words), "node long, shingles array<long>, wide array<long>, counts array<tinyint>, p0 long, p1 long, p2 long, p3 long")
     sets = stored(wanted.join(sketches, "node"), "candidate-sets")
-    facts = sets.drop("shingles", "wide", "doc")
+    facts = sets.drop("shingles", "wide", "counts", "doc")
 
     rows = stored(shared.join(facts, "node"), "signature-rows")
     hubs = rows.groupBy("signature").agg(F.max(F.struct("weight", "node", "size", *_SKETCH)).alias("r"))
@@ -194,8 +202,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     grouped = rows.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_ones = grouped.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    rest = stored(grouped.join(open_ones, "signature"), "open-signatures")
-    across = rest.alias("l").join(rest.alias("r"), "signature").where("l.node < r.node and l.root <> r.root").where(_may_be_similar(percent))
+    rest = stored(grouped.join(open_ones, "signature").join(sets.select("node", "counts"), "node"), "open-signatures")
+    across = rest.alias("l").join(rest.alias("r"), "signature").where(f"l.node < r.node and l.root <> r.root and {_may_be_similar(percent)} and {_counts_agree(percent)}")
     across = across.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
     links = links.union(_similar(across, sets, percent))
 
@@ -217,7 +225,7 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80, id_co
 
     Of rows that share an id, one stays. Rows without id stay.
     """
-    groups = stored(near_duplicate_groups(docs, words, percent, id_col, text_col), "duplicate-groups")
+    groups = stored_alone(lambda: near_duplicate_groups(docs, words, percent, id_col, text_col), "duplicate-groups")
     repeats = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(id_col)).distinct()
     kept = docs.join(broadcast_if_small(repeats, 1_000_000), id_col, "left_anti")
     twice = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(id_col))

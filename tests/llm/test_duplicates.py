@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from llm import brute
+from offerlens.llm import near_duplicates, tables
 from offerlens.llm.components import components
 from offerlens.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 from offerlens.llm.runs import after_first_owner, settle, shared_by_owners
@@ -47,6 +48,25 @@ def test_one_of_each_group_stays(spark):
     assert keep_one_per_group(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_long_texts_that_share_a_passage_are_told_apart_before_they_are_paired(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    passage = [f"p{i}" for i in range(150)]
+    rows = [(i, " ".join([*passage, *(f"w{x}" for x in draw.integers(0, 10**9, 450))])) for i in range(60)]  # made-up words
+    pairs, compared = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda found, *rest: pairs.append(found.count()) or compared(found, *rest))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert pairs[1] < 10
+
+
+def test_steps_on_the_way_to_the_groups_are_removed(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "new_run_dir", lambda _, purpose: str(tmp_path / f"{purpose}-{len(list(tmp_path.iterdir()))}-{next(numbers)}"))
+    numbers = iter(range(1000))
+    rows = [(i, " ".join(f"t{j}" for j in range(40 + i % 2))) for i in range(6)]
+    assert [r.doc_id for r in keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0]
+    assert [p.name.rsplit("-", 2)[0] for p in tmp_path.iterdir()] == ["duplicate-groups"]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 90), (90, 95), (7, 7)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
