@@ -357,3 +357,9 @@ def test_forest_counts_every_row_and_keeps_a_byte_a_feature(spark):
     assert x > 0.95 and x + y == pytest.approx(1)
     assert list(forest_importances(blocks, 2, 1 + max(map(len, cuts)), num_trees=3, max_depth=3, min_instances=90_000, seed=1)) == [0, 0]
     blocks.unpersist()
+
+
+def test_constant_features_have_no_importance(spark):
+    rows = spark.range(100).selectExpr("1.0D as x", "2.0D as y", "cast(id % 2 as int) as target_converted")
+    ranked = ml.importance_ranking(rows, ["x", "y"], num_trees=3, max_depth=2, seed=1, threshold=0.01, inclusive=True).collect()
+    assert [(r.feature, r.importance, r.selected) for r in ranked] == [("x", 0, False), ("y", 0, False)]
